@@ -1,0 +1,21 @@
+"""Broadcast a join side only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Default row bound under which a lookup table is copied to every executor.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The bound is checked by counting at most ``max_rows + 1`` rows, so the check
+    stays cheap when the table is large.  Above the bound the table is returned
+    unchanged and the join falls back to a shuffle join, which adaptive
+    execution may still split for skew.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
