@@ -46,21 +46,25 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_absent(v: Column) -> Column:
-    """Missing or JSON null."""
-    return v.isNull() | (json_type(v) == F.lit("VOID"))
+def is_absent(v: Column, t: Column | None = None) -> Column:
+    """Missing or JSON null (``t``: the precomputed type name, if any)."""
+    t = json_type(v) if t is None else t
+    return v.isNull() | (t == F.lit("VOID"))
 
 
-def is_string(v: Column) -> Column:
-    return json_type(v) == F.lit("STRING")
+def is_string(v: Column, t: Column | None = None) -> Column:
+    t = json_type(v) if t is None else t
+    return t == F.lit("STRING")
 
 
-def is_integer(v: Column) -> Column:
-    return json_type(v).rlike(INTEGER_TYPES)
+def is_integer(v: Column, t: Column | None = None) -> Column:
+    t = json_type(v) if t is None else t
+    return t.rlike(INTEGER_TYPES)
 
 
-def is_number(v: Column) -> Column:
-    return json_type(v).rlike(NUMBER_TYPES)
+def is_number(v: Column, t: Column | None = None) -> Column:
+    t = json_type(v) if t is None else t
+    return t.rlike(NUMBER_TYPES)
 
 
 def text_of(v: Column) -> Column:
@@ -73,9 +77,10 @@ def only_keys(obj: Column, allowed: Sequence[str]) -> Column:
     return F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(a) for a in allowed]))) == 0
 
 
-def optional_string(v: Column) -> Column:
+def optional_string(v: Column, t: Column | None = None) -> Column:
     """Valid when absent or a string."""
-    return is_absent(v) | is_string(v)
+    t = json_type(v) if t is None else t
+    return is_absent(v, t) | is_string(v, t)
 
 
 def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
@@ -85,3 +90,4 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
         cond = ~F.coalesce(ok, F.lit(False))
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return out
+

@@ -39,27 +39,41 @@ def millis_chunk(ms_col: str, millis: int = 3_600_000) -> Column:
 
 
 def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                      value_col: str, out_col: str, chunk: Column, how: str = "max") -> DataFrame:
+                      value_col: str, out_col: str, chunk: Column, how: str = "max",
+                      layout_cols: Sequence[str] | None = None) -> DataFrame:
     """Add ``out_col``: the running ``max`` or ``sum`` of ``value_col`` over the rows
     of each group up to and including the current one, ordered by ``order_cols``.
 
     ``chunk`` must not decrease along ``order_cols`` within a group.  The
-    ``_chunk`` column is kept so that callers can stay on the same partitioning
-    (for example ``dropDuplicates`` on ``(*group_cols, "_chunk", ...)`` needs no
-    further exchange).
+    ``_chunk`` column is kept so that callers can stay on the same partitioning.
+
+    ``layout_cols`` (a subset of ``group_cols``) names the columns that, with
+    ``_chunk``, the input is already hash-partitioned by.  The carry of earlier
+    chunks is then joined back on exactly ``(*layout_cols, "_chunk")`` -- the
+    remaining group columns travel inside a map -- so the big side keeps its
+    partitioning and is not shuffled again.
     """
     if how not in ("max", "sum"):
         raise ValueError(f"unsupported running aggregate {how!r}")
     agg = F.max if how == "max" else F.sum
     group_cols = list(group_cols)
+    layout = list(layout_cols) if layout_cols is not None else group_cols
+    extra = [c for c in group_cols if c not in layout]
     chunked = df.withColumn(CHUNK, chunk)
     totals = chunked.groupBy(*group_cols, CHUNK).agg(agg(value_col).alias("_chunk_total"))
     earlier = Window.partitionBy(*group_cols).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*group_cols, CHUNK, agg("_chunk_total").over(earlier).alias("_carry"))
+    if extra:
+        member = F.struct(*[F.col(c) for c in extra])
+        carry = (carry.groupBy(*layout, CHUNK)
+                 .agg(F.map_from_entries(F.collect_list(F.struct(member, F.col("_carry")))).alias("_carries")))
+        joined = (chunked.join(carry, [*layout, CHUNK], "inner")
+                  .withColumn("_carry", F.element_at(F.col("_carries"), member)).drop("_carries"))
+    else:
+        joined = chunked.join(carry, [*group_cols, CHUNK], "inner")
     inside = (Window.partitionBy(*group_cols, CHUNK).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = agg(F.col(value_col)).over(inside)
-    joined = chunked.join(carry, [*group_cols, CHUNK], "inner")
     if how == "max":
         combined = F.greatest(running, F.col("_carry"))
     else:

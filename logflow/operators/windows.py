@@ -14,23 +14,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .scan import millis_chunk, offset_chunk, running_aggregate
+from .scan import CHUNK, millis_chunk, offset_chunk, running_aggregate
 
 STREAM_TIME = "stream_time"
 FINAL_STREAM_TIME = "final_stream_time"
 
 
+def by_log_chunk(log: DataFrame, chunk_size: int = 1 << 17, order_col: str = "offset") -> DataFrame:
+    """Add ``_chunk`` (a run of consecutive offsets) and hash-partition the log by
+    ``(partition, _chunk)``.
+
+    This one exchange serves every later step of a stream-time job: copies of
+    a record meet in one task and are dropped without another shuffle, the
+    payload is decoded in parallel, and the per-chunk scans of
+    :func:`with_stream_time` need no further exchange of the records.
+    """
+    return (log.withColumn(CHUNK, offset_chunk(order_col, chunk_size))
+            .repartition("partition", CHUNK))
+
+
 def with_stream_time(records: DataFrame, group_cols: Sequence[str], time_col: str,
-                     order_col: str = "offset", chunk_size: int = 1 << 17,
-                     out_col: str = STREAM_TIME) -> DataFrame:
+                     order_col: str = "offset", out_col: str = STREAM_TIME) -> DataFrame:
     """Add the running maximum of ``time_col`` per group in ``order_col`` order.
 
-    Copies of a record share its offset and time, so they do not change the
-    result; deduplicate afterwards on ``(*group_cols, "_chunk", order_col)``
-    to stay on the scan's partitioning.
+    ``records`` comes from :func:`by_log_chunk` (its ``_chunk`` column is used
+    and kept) and ``group_cols`` starts with the log ``partition``.  Copies of a
+    record share its offset and time, so they do not move stream time.
     """
     return running_aggregate(records, group_cols, [order_col], time_col, out_col,
-                             offset_chunk(order_col, chunk_size), "max")
+                             F.col(CHUNK), "max", layout_cols=["partition"])
+
+
+def drop_copies(records: DataFrame) -> DataFrame:
+    """Keep one row per ``(partition, offset)`` of records laid out by
+    :func:`by_log_chunk`; grouping by ``(partition, _chunk, offset)`` needs no
+    exchange there."""
+    return records.dropDuplicates(["partition", CHUNK, "offset"])
 
 
 def with_final_stream_time(records: DataFrame, group_cols: Sequence[str], time_col: str,

@@ -18,12 +18,12 @@ from ..functions.timefmt import (ORDER_ZONE, iso_local_text, local_to_instant,
                                  parse_local_datetime, truncate_millis)
 from ..operators.broadcast import broadcast_if_small
 from ..operators.joins import ASOF_BUCKET_SECONDS, asof_join
-from ..operators.windows import counted_in, tumbling, with_stream_time
+from ..operators.scan import CHUNK
+from ..operators.windows import by_log_chunk, counted_in, drop_copies, tumbling, with_stream_time
 from ..sources.logs import ORDER_LOG, STORE_LOG, distinct_records, read_log
 from .stores import STORE_COLUMNS, snapshot_from_versions, store_payload, store_versions
 
 ORDER_FIELDS = ("orderId", "locationId", "finalAmount", "orderType", "orderLineItems", "orderedDateTime")
-LINE_ITEM_FIELDS = ("item", "count", "amount")
 #: The order types; anything else, other case included, is invalid.
 ORDER_TYPES = ("GENERAL", "RESTAURANT")
 #: Output feed (branch) of each order type.
@@ -49,16 +49,33 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
-def _line_item_ok(x: Column) -> Column:
-    o = J.as_object(x)
-    item, count, amount = (J.field(o, f) for f in LINE_ITEM_FIELDS)
-    return F.coalesce(_all([
-        o.isNotNull(),
-        J.only_keys(o, LINE_ITEM_FIELDS),
-        J.optional_string(item),
-        J.is_absent(count) | (J.is_integer(count) & F.try_variant_get(count, "$", "int").isNotNull()),
-        J.is_absent(amount) | (J.is_number(amount) & _amount(amount).isNotNull()),
-    ]), F.lit(False))
+#: JSON type of a valid ``orderLineItems`` array, as ``schema_of_variant`` merges
+#: the types of all its elements (object keys in sorted order).
+LINE_ITEMS_TYPE = (r"^ARRAY<(VOID|OBJECT<"
+                   r"(amount: (TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\)|VOID))?(, )?"
+                   r"(count: (TINYINT|SMALLINT|INT|BIGINT|VOID))?(, )?"
+                   r"(item: (STRING|VOID))?>)>$")
+RAW_LINE_ITEMS = "array<struct<item:string,count:bigint,amount:string>>"
+LINE_ITEMS = "array<struct<item:string,count:int,amount:decimal(18,2)>>"
+
+
+def _line_items_ok(items: Column, raw: Column, typed: Column) -> Column:
+    """Validity of an ``orderLineItems`` array, given it read as ``raw`` and
+    ``typed`` rows.
+
+    The element types are checked at once on the merged schema of the whole
+    array, which names every key any element has and widens conflicting types
+    to ``VARIANT``; no per-element lambda is evaluated.  A null element, a
+    count outside ``int`` or an amount beyond ``decimal(18,2)`` is invalid.
+    """
+    ok = _all([
+        J.json_type(items).rlike(LINE_ITEMS_TYPE),
+        F.size(F.array_compact(raw)) == F.size(raw),
+        F.coalesce(F.array_max(raw["count"]) <= F.lit(2_147_483_647), F.lit(True)),
+        F.coalesce(F.array_min(raw["count"]) >= F.lit(-2_147_483_648), F.lit(True)),
+        F.size(F.array_compact(raw["amount"])) == F.size(F.array_compact(typed["amount"])),
+    ])
+    return F.coalesce(ok, F.lit(False))
 
 
 def decode_orders(log: DataFrame) -> DataFrame:
@@ -71,47 +88,55 @@ def decode_orders(log: DataFrame) -> DataFrame:
     of objects with only ``item`` (string), ``count`` (integer) and ``amount``
     (number); ``orderedDateTime`` null or ``yyyy-MM-ddTHH:mm[:ss[.f{1,9}]]``.
     Amounts round half up to two decimals.
+
+    Intermediate values (the parsed payload, its object map, the line items)
+    are separate projections, which Catalyst keeps apart because each is used
+    many times, so every payload is parsed once.
     """
-    parsed = J.parse(F.col("value"))
-    df = log.withColumn("_json", parsed).withColumn("_obj", J.as_object(F.col("_json")))
-    o = F.col("_obj")
-    oid, loc, amt, otype, items, odt = (J.field(o, f) for f in ORDER_FIELDS)
+    value = F.col("value")
+    staged = (log.withColumn("_j", J.parse(value))
+              .withColumn("_o", J.as_object(F.col("_j")))
+              .withColumn("_items", J.field(F.col("_o"), "orderLineItems"))
+              .withColumn("_raw_items", F.try_variant_get(F.col("_items"), "$", RAW_LINE_ITEMS))
+              .withColumn("_typed_items", F.col("_raw_items").try_cast(LINE_ITEMS)))
+    o, items = F.col("_o"), F.col("_items")
+    oid, loc, amt, otype, _, odt = (J.field(o, f) for f in ORDER_FIELDS)
     oid_text = J.text_of(oid)
     order_id = (F.when(J.is_integer(oid), F.try_variant_get(oid, "$", "bigint"))
                 .when(J.is_string(oid) & oid_text.rlike(J.DIGITS), oid_text.try_cast("bigint")))
     amount = (F.when(J.is_number(amt), _amount(amt))
               .when(J.is_string(amt) & J.text_of(amt).rlike(J.NUMERIC_TEXT), _amount(amt)))
-    items_arr = J.as_array(items)
-    odt_text = J.text_of(odt)
-    ordered = parse_local_datetime(odt_text)
+    ordered = parse_local_datetime(J.text_of(odt))
     reason = J.first_failure([
-        ("empty", F.col("value") != F.lit("")),
-        ("not_json", F.col("_json").isNotNull()),
+        ("empty", value != F.lit("")),
+        ("not_json", F.col("_j").isNotNull()),
         ("not_object", o.isNotNull()),
         ("unknown_field", J.only_keys(o, ORDER_FIELDS)),
         ("bad_order_id", J.is_absent(oid) | order_id.isNotNull()),
         ("bad_location_id", J.optional_string(loc)),
         ("bad_final_amount", amount.isNotNull()),
         ("bad_order_type", J.is_string(otype) & J.text_of(otype).isin(*ORDER_TYPES)),
-        ("bad_line_items", J.is_absent(items) | (items_arr.isNotNull() & F.forall(items_arr, _line_item_ok))),
+        ("bad_line_items", J.is_absent(items)
+         | _line_items_ok(items, F.col("_raw_items"), F.col("_typed_items"))),
         ("bad_ordered_date_time", J.is_absent(odt) | (J.is_string(odt) & ordered.isNotNull())),
     ])
-    line_items = F.transform(items_arr, lambda x: F.struct(
-        F.try_variant_get(x, "$.item", "string").alias("item"),
-        F.try_variant_get(x, "$.count", "int").alias("count"),
-        _amount(F.try_variant_get(x, "$.amount", "variant")).alias("amount")))
     ordered_col = F.when(~J.is_absent(odt), ordered)
-    event_time = F.coalesce(truncate_millis(local_to_instant(ordered_col, ORDER_ZONE)),
+    event_time = F.coalesce(truncate_millis(local_to_instant(F.col("ordered_date_time"), ORDER_ZONE)),
                             F.timestamp_millis(F.lit(0)))
-    return (df.withColumn("reason", reason)
-            .withColumn("order_id", order_id)
-            .withColumn("location_id", F.try_variant_get(loc, "$", "string"))
-            .withColumn("final_amount", amount)
-            .withColumn("order_type", J.text_of(otype))
-            .withColumn("line_items", F.when(~J.is_absent(items), line_items))
-            .withColumn("ordered_date_time", ordered_col)
-            .withColumn("event_time", event_time)
-            .drop("_json", "_obj"))
+    out = staged.select(
+        *log.columns,
+        reason.alias("reason"),
+        order_id.alias("order_id"),
+        F.try_variant_get(loc, "$", "string").alias("location_id"),
+        amount.alias("final_amount"),
+        J.text_of(otype).alias("order_type"),
+        F.when(~J.is_absent(items), F.col("_typed_items")).alias("line_items"),
+        ordered_col.alias("ordered_date_time"))
+    # The metrics also keep later filters on ``reason`` above the decoding
+    # projection, so each payload is decoded once rather than once per use.
+    return out.withColumn("event_time", event_time).observe(
+        "order_decode", F.count(F.lit(1)).alias("decoded"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"))
 
 
 def valid_orders(log: DataFrame) -> DataFrame:
@@ -258,21 +283,27 @@ def store_revenue_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_revenue_total(spark, data_dir).join(_current_stores(spark, data_dir), "location_id", "inner")
 
 
-def orders_with_stream_time(orders: DataFrame, chunk_size: int = 1 << 17) -> DataFrame:
-    """Located valid orders with their branch's stream time and 15 s window.
+def orders_with_stream_time(log: DataFrame, chunk_size: int = 1 << 17,
+                            branch_metrics: bool = False) -> DataFrame:
+    """Located valid orders of a raw order log with their branch's stream time
+    and 15 s window.
 
     Stream time runs per log partition and order type in offset order.  The
-    input may hold copies: they do not move stream time and are removed after
-    the scan, on the scan's own partitioning.
+    log is laid out once by ``(partition, offset chunk)``; copies, decoding and
+    the stream-time scan all run on that layout.
     """
-    located = orders.where(F.col("location_id").isNotNull())
-    scanned = with_stream_time(located, ["partition", "order_type"], "event_time", chunk_size=chunk_size)
-    deduped = scanned.dropDuplicates(["partition", "order_type", "_chunk", "offset"]).drop("_chunk")
-    return deduped.withColumn("window", tumbling("event_time", ORDER_WINDOW))
+    laid = by_log_chunk(log.where(F.col("value").isNotNull()), chunk_size)
+    orders = decode_orders(laid).where(F.col("reason").isNull() & F.col("location_id").isNotNull())
+    if branch_metrics:
+        orders = orders.observe(
+            "order_branches",
+            *[F.count(F.when(F.col("order_type") == t, 1)).alias(name) for t, name in BRANCHES.items()])
+    scanned = with_stream_time(drop_copies(orders), ["partition", "order_type"], "event_time")
+    return scanned.drop(CHUNK).withColumn("window", tumbling("event_time", ORDER_WINDOW))
 
 
 def _windowed(spark: SparkSession, data_dir: str, chunk_size: int) -> DataFrame:
-    return orders_with_stream_time(valid_orders(read_log(spark, data_dir, ORDER_LOG)), chunk_size)
+    return orders_with_stream_time(read_log(spark, data_dir, ORDER_LOG), chunk_size)
 
 
 def late_order_records(spark: SparkSession, data_dir: str, chunk_size: int = 1 << 17) -> DataFrame:
@@ -341,10 +372,7 @@ def store_windowed_revenue(spark: SparkSession, data_dir: str, chunk_size: int =
     Per-branch order counts are recorded as the ``order_branches`` metrics of
     the job.
     """
-    orders = valid_orders(read_log(spark, data_dir, ORDER_LOG)).observe(
-        "order_branches",
-        *[F.count(F.when(F.col("order_type") == t, 1)).alias(name) for t, name in BRANCHES.items()])
-    windowed = orders_with_stream_time(orders, chunk_size)
+    windowed = orders_with_stream_time(read_log(spark, data_dir, ORDER_LOG), chunk_size, branch_metrics=True)
     revenue = window_revenue(windowed)
     enriched = with_store_asof(revenue, read_log(spark, data_dir, STORE_LOG), "_last_time", bucket_seconds)
     return enriched.drop("_last_time")

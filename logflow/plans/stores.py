@@ -58,7 +58,11 @@ def decode_stores(log: DataFrame) -> DataFrame:
             .withColumn("state", text(addr_fields[3]))
             .withColumn("zip", text(addr_fields[4]))
             .withColumn("contact_num", text(contact))
-            .drop("_obj"))
+            .drop("_obj")
+            # Metrics, and a barrier that keeps filters on ``reason`` from
+            # re-parsing the payload below this projection.
+            .observe("store_decode", F.count(F.lit(1)).alias("decoded"),
+                     F.count(F.col("reason")).alias("rejected")))
 
 
 def _all(conds: list[Column]) -> Column:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import upper_full, utf16_length
 from ..functions.timefmt import DISPLAY_ZONE, instant_to_local
-from ..operators.scan import offset_chunk
+from ..operators.scan import CHUNK, offset_chunk
 from ..operators.tables import latest_per_key
-from ..operators.windows import (counted_in, hopping, sliding_counts, tumbling,
-                                 with_final_stream_time, with_stream_time)
+from ..operators.windows import (by_log_chunk, counted_in, drop_copies, hopping, sliding_counts,
+                                 tumbling, with_final_stream_time, with_stream_time)
 from ..sources.logs import WORD_LOG, distinct_records, keyed_values, read_log
 
 #: Table values this short (UTF-16 units) delete the key.
@@ -144,10 +144,9 @@ def word_distinct_count_approx(spark: SparkSession, data_dir: str, rsd: float =
 
 def words_with_stream_time(spark: SparkSession, data_dir: str, chunk_size: int = 1 << 17) -> DataFrame:
     """Distinct word records with their partition's stream time and final stream time."""
-    records = keyed_values(_log(spark, data_dir))
-    scanned = with_stream_time(records, ["partition"], "timestamp", chunk_size=chunk_size)
-    deduped = scanned.dropDuplicates(["partition", "_chunk", "offset"]).drop("_chunk")
-    return with_final_stream_time(deduped, ["partition"], "timestamp")
+    laid = by_log_chunk(keyed_values(_log(spark, data_dir)), chunk_size)
+    scanned = with_stream_time(drop_copies(laid), ["partition"], "timestamp").drop(CHUNK)
+    return with_final_stream_time(scanned, ["partition"], "timestamp")
 
 
 def _window_counts(records: DataFrame, window) -> DataFrame:
