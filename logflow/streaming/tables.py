@@ -73,3 +73,14 @@ def read_upsert_table(spark: SparkSession, root: str, schema: T.StructType,
 def upsert_rows(df: DataFrame, deleted) -> DataFrame:
     """Rows of an upsert batch with the ``_deleted`` flag set from a column."""
     return df.withColumn(DELETED, deleted)
+
+
+def read_state(spark: SparkSession, root: str, schema: T.StructType, before_batch: int) -> DataFrame:
+    """The state snapshot a batch starts from: the latest completed batch
+    folder with a smaller id (empty when there is none)."""
+    folders = [f for f in _completed_batches(spark, root)
+               if int(f.rstrip("/").rsplit("=", 1)[1]) < before_batch]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    latest = max(folders, key=lambda f: int(f.rstrip("/").rsplit("=", 1)[1]))
+    return spark.read.schema(schema).parquet(latest)
