@@ -59,7 +59,7 @@ RAW_LINE_ITEMS = "array<struct<item:string,count:bigint,amount:string>>"
 LINE_ITEMS = "array<struct<item:string,count:int,amount:decimal(18,2)>>"
 
 
-def _line_items_ok(items: Column, raw: Column, typed: Column) -> Column:
+def _line_items_ok(items: Column, raw: Column, typed: Column, items_type: Column | None = None) -> Column:
     """Validity of an ``orderLineItems`` array, given it read as ``raw`` and
     ``typed`` rows.
 
@@ -68,12 +68,19 @@ def _line_items_ok(items: Column, raw: Column, typed: Column) -> Column:
     to ``VARIANT``; no per-element lambda is evaluated.  A null element, a
     count outside ``int`` or an amount beyond ``decimal(18,2)`` is invalid.
     """
+    def nulls(arr: Column) -> Column:
+        # Null entries of a string array, counted without a lambda so that the
+        # whole decoding stays in generated code: "#" never occurs in a number.
+        joined = F.array_join(arr, ",", "#")
+        return F.length(joined) - F.length(F.regexp_replace(joined, "#", ""))
+
     ok = _all([
-        J.json_type(items).rlike(LINE_ITEMS_TYPE),
-        F.size(F.array_compact(raw)) == F.size(raw),
+        (J.json_type(items) if items_type is None else items_type).rlike(LINE_ITEMS_TYPE),
+        # ``sort_array`` puts null entries first.
+        (F.size(raw) == 0) | F.try_element_at(F.sort_array(raw), F.lit(1)).isNotNull(),
         F.coalesce(F.array_max(raw["count"]) <= F.lit(2_147_483_647), F.lit(True)),
         F.coalesce(F.array_min(raw["count"]) >= F.lit(-2_147_483_648), F.lit(True)),
-        F.size(F.array_compact(raw["amount"])) == F.size(F.array_compact(typed["amount"])),
+        F.coalesce(nulls(raw["amount"]) == nulls(typed["amount"].cast("array<string>")), F.lit(True)),
     ])
     return F.coalesce(ok, F.lit(False))
 
@@ -95,32 +102,40 @@ def decode_orders(log: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     staged = (log.withColumn("_j", J.parse(value))
-              .withColumn("_o", J.as_object(F.col("_j")))
-              .withColumn("_items", J.field(F.col("_o"), "orderLineItems"))
-              .withColumn("_raw_items", F.try_variant_get(F.col("_items"), "$", RAW_LINE_ITEMS))
-              .withColumn("_typed_items", F.col("_raw_items").try_cast(LINE_ITEMS)))
-    o, items = F.col("_o"), F.col("_items")
-    oid, loc, amt, otype, _, odt = (J.field(o, f) for f in ORDER_FIELDS)
+              .withColumn("_o", J.as_object(F.col("_j"))))
+    fields = {f: f"_f_{f}" for f in ORDER_FIELDS}
+    types = {f: f"_t_{f}" for f in ORDER_FIELDS}
+    staged = staged.select("*", *[J.field(F.col("_o"), f).alias(fields[f]) for f in ORDER_FIELDS])
+    staged = staged.select("*", *[J.json_type(F.col(fields[f])).alias(types[f]) for f in ORDER_FIELDS],
+                           F.try_variant_get(F.col(fields["orderLineItems"]), "$", RAW_LINE_ITEMS).alias("_raw_items"))
+    o, items = F.col("_o"), F.col(fields["orderLineItems"])
+    oid, loc, amt, otype, _, odt = (F.col(fields[f]) for f in ORDER_FIELDS)
+    t_oid, t_loc, t_amt, t_type, t_items, t_odt = (F.col(types[f]) for f in ORDER_FIELDS)
     oid_text = J.text_of(oid)
-    order_id = (F.when(J.is_integer(oid), F.try_variant_get(oid, "$", "bigint"))
-                .when(J.is_string(oid) & oid_text.rlike(J.DIGITS), oid_text.try_cast("bigint")))
-    amount = (F.when(J.is_number(amt), _amount(amt))
-              .when(J.is_string(amt) & J.text_of(amt).rlike(J.NUMERIC_TEXT), _amount(amt)))
-    ordered = parse_local_datetime(J.text_of(odt))
+    staged = staged.select(
+        "*",
+        F.col("_raw_items").try_cast(LINE_ITEMS).alias("_typed_items"),
+        (F.when(J.is_integer(oid, t_oid), F.try_variant_get(oid, "$", "bigint"))
+         .when(J.is_string(oid, t_oid) & oid_text.rlike(J.DIGITS), oid_text.try_cast("bigint"))).alias("_order_id"),
+        (F.when(J.is_number(amt, t_amt), _amount(amt))
+         .when(J.is_string(amt, t_amt) & J.text_of(amt).rlike(J.NUMERIC_TEXT), _amount(amt))).alias("_amount"),
+        parse_local_datetime(J.text_of(odt)).alias("_ordered"),
+        J.text_of(otype).alias("_type_text"))
+    order_id, amount, ordered = F.col("_order_id"), F.col("_amount"), F.col("_ordered")
     reason = J.first_failure([
         ("empty", value != F.lit("")),
         ("not_json", F.col("_j").isNotNull()),
         ("not_object", o.isNotNull()),
         ("unknown_field", J.only_keys(o, ORDER_FIELDS)),
-        ("bad_order_id", J.is_absent(oid) | order_id.isNotNull()),
-        ("bad_location_id", J.optional_string(loc)),
+        ("bad_order_id", J.is_absent(oid, t_oid) | order_id.isNotNull()),
+        ("bad_location_id", J.optional_string(loc, t_loc)),
         ("bad_final_amount", amount.isNotNull()),
-        ("bad_order_type", J.is_string(otype) & J.text_of(otype).isin(*ORDER_TYPES)),
-        ("bad_line_items", J.is_absent(items)
-         | _line_items_ok(items, F.col("_raw_items"), F.col("_typed_items"))),
-        ("bad_ordered_date_time", J.is_absent(odt) | (J.is_string(odt) & ordered.isNotNull())),
+        ("bad_order_type", J.is_string(otype, t_type) & F.col("_type_text").isin(*ORDER_TYPES)),
+        ("bad_line_items", J.is_absent(items, t_items)
+         | _line_items_ok(items, F.col("_raw_items"), F.col("_typed_items"), t_items)),
+        ("bad_ordered_date_time", J.is_absent(odt, t_odt) | (J.is_string(odt, t_odt) & ordered.isNotNull())),
     ])
-    ordered_col = F.when(~J.is_absent(odt), ordered)
+    ordered_col = F.when(~J.is_absent(odt, t_odt), ordered)
     event_time = F.coalesce(truncate_millis(local_to_instant(F.col("ordered_date_time"), ORDER_ZONE)),
                             F.timestamp_millis(F.lit(0)))
     out = staged.select(
@@ -129,8 +144,8 @@ def decode_orders(log: DataFrame) -> DataFrame:
         order_id.alias("order_id"),
         F.try_variant_get(loc, "$", "string").alias("location_id"),
         amount.alias("final_amount"),
-        J.text_of(otype).alias("order_type"),
-        F.when(~J.is_absent(items), F.col("_typed_items")).alias("line_items"),
+        F.col("_type_text").alias("order_type"),
+        F.when(~J.is_absent(items, t_items), F.col("_typed_items")).alias("line_items"),
         ordered_col.alias("ordered_date_time"))
     # The metrics also keep later filters on ``reason`` above the decoding
     # projection, so each payload is decoded once rather than once per use.
@@ -288,17 +303,21 @@ def orders_with_stream_time(log: DataFrame, chunk_size: int = 1 << 17,
     """Located valid orders of a raw order log with their branch's stream time
     and 15 s window.
 
-    Stream time runs per log partition and order type in offset order.  The
-    log is laid out once by ``(partition, offset chunk)``; copies, decoding and
-    the stream-time scan all run on that layout.
+    Stream time runs per log partition and order type in offset order.  Orders
+    are decoded where the log is read, and only the columns the window jobs
+    use cross the network: the narrow rows are laid out once by
+    ``(partition, offset chunk)``, where copies are dropped and the stream-time
+    scan runs without another exchange.
     """
-    laid = by_log_chunk(log.where(F.col("value").isNotNull()), chunk_size)
-    orders = decode_orders(laid).where(F.col("reason").isNull() & F.col("location_id").isNotNull())
+    orders = (decode_orders(log.where(F.col("value").isNotNull()))
+              .where(F.col("reason").isNull() & F.col("location_id").isNotNull())
+              .select("partition", "offset", "order_type", "location_id", "final_amount", "event_time"))
     if branch_metrics:
         orders = orders.observe(
             "order_branches",
             *[F.count(F.when(F.col("order_type") == t, 1)).alias(name) for t, name in BRANCHES.items()])
-    scanned = with_stream_time(drop_copies(orders), ["partition", "order_type"], "event_time")
+    laid = by_log_chunk(orders, chunk_size)
+    scanned = with_stream_time(drop_copies(laid), ["partition", "order_type"], "event_time")
     return scanned.drop(CHUNK).withColumn("window", tumbling("event_time", ORDER_WINDOW))
 
 
