@@ -335,11 +335,16 @@ def late_order_records(spark: SparkSession, data_dir: str, chunk_size: int = 1 <
 
 def closed_window_counts(windowed: DataFrame) -> DataFrame:
     """Counts of closed windows: a window closes when the largest event time of
-    its order type has reached its end."""
+    its order type has reached its end.
+
+    The order that holds a type's largest event time advanced its stream time,
+    so it is never late: the type's clock is the largest counted event time,
+    taken from the window counts themselves instead of a second pass.
+    """
     counted = windowed.where(counted_in(F.col("window.end"), F.col("stream_time")))
-    type_time = windowed.groupBy("order_type").agg(F.max("event_time").alias("_type_time"))
     counts = (counted.groupBy("order_type", "location_id", "window")
-              .agg(F.count(F.lit(1)).alias("order_count")))
+              .agg(F.count(F.lit(1)).alias("order_count"), F.max("event_time").alias("_last")))
+    type_time = counts.groupBy("order_type").agg(F.max("_last").alias("_type_time"))
     # One row per order type: a fixed, tiny table.
     return (counts.join(F.broadcast(type_time), "order_type")
             .where(F.col("window.end") <= F.col("_type_time"))
