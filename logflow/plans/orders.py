@@ -250,7 +250,7 @@ def republish(records: DataFrame, delay_seconds: int) -> DataFrame:
                           F.col("offset").alias("source_offset"))
 
 
-#: Delay used by the registered republish job, the join demo's four seconds.
+#: Default delay of the republish job, in seconds.
 REPUBLISH_DELAY_SECONDS = 4
 
 

@@ -4,7 +4,7 @@ current at each window's latest order.
 Orders and store changes arrive as two streams in any interleaving.  Each
 micro-batch
 
-1. decodes its orders, judges lateness on the carried (partition, order type)
+1. decodes its orders, decides lateness on the carried (partition, order type)
    stream time, and adds the counted orders to the running totals of their
    15-second windows (an upsert table of window totals);
 2. appends its store versions to a history table;

@@ -1,4 +1,4 @@
-"""Event-time window jobs on streams, judged in offset order.
+"""Event-time window jobs on streams, decided in offset order.
 
 Spark's watermark is one clock per query and lags a micro-batch, so it would
 count some records the applications drop as late.  These jobs instead carry

@@ -41,6 +41,7 @@ def test_golden_encodings_round_trip(spark, tmp_path):
 
 
 def test_decode_rules(spark, tmp_path):
+    # Payloads made up for the test, most of them deliberately malformed.
     rows = [
         ("1", '{"orderId":"7","locationId":"s","finalAmount":"2.675","orderType":"GENERAL"}', 1),
         ("2", '{"orderId":8,"locationId":null,"finalAmount":1.005,"orderType":"RESTAURANT",'
