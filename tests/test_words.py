@@ -83,3 +83,15 @@ def test_distinct_estimate_is_close(spark, tmp_path):
     got = table(run(spark, tmp_path, rows, words.word_distinct_count_approx), "distinct_words")
     assert got["L"] == 1
     assert abs(got["K"] - 700) <= 0.05 * 700
+
+
+def test_distinct_estimate_meets_its_error_bounds(spark, data_root):
+    import os
+
+    d = os.path.join(data_root, "sf0.01")
+    exact = {r["key"]: len(r["words"]) for r in words.word_set_by_key(spark, d).collect()}
+    approx = table(words.word_distinct_count_approx(spark, d), "distinct_words")
+    assert set(approx) == set(exact)
+    errors = [abs(approx[k] - n) / n for k, n in exact.items()]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
