@@ -37,8 +37,9 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]]
     left row.  For left rows with none in their bucket, the last right row of
     the nearest earlier bucket is carried forward by a window over one summary
     row per ``(key, bucket)`` -- a table bounded by keys times buckets, not by
-    traffic.  The carry table joins back on the same ``(key, bucket)``
-    partitioning as the window, so the big side is shuffled once.
+    traffic -- aggregated from the same ``(key, bucket)`` exchange as the
+    window, and joined back on that partitioning, so the inputs are shuffled
+    once.
     """
     out_col = out_col or payload
     lkeys = [lk for lk, _ in keys]
@@ -67,18 +68,14 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]]
     matched = (both.withColumn("_inb", F.last("_ver", ignorenulls=True).over(in_bucket))
                .where(F.col("_side") == 1))
 
-    bucket_last = (keyed_right.withColumn("_b", time_chunk("_t", bucket_seconds))
-                   .groupBy(*kcols, "_b")
-                   .agg(F.max_by("_ver", F.struct("_t", "_ord")).alias("_blast"),
-                        F.lit(False).alias("_need")))
-    needed = (keyed_left.withColumn("_b", time_chunk("_t", bucket_seconds))
-              .select(*kcols, "_b").distinct()
-              .withColumn("_blast", F.lit(None).cast(payload_type))
-              .withColumn("_need", F.lit(True)))
-    earlier = Window.partitionBy(*kcols).orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
-    carry = (bucket_last.unionByName(needed)
-             .withColumn("_carry", F.last("_blast", ignorenulls=True).over(earlier))
-             .where(F.col("_need")).select(*kcols, "_b", "_carry"))
+    # One summary row per (key, bucket) from the same shuffle as the window:
+    # the bucket's last right row, and whether any left row needs a carry.
+    summary = both.groupBy(*kcols, "_b").agg(
+        F.max(F.when(F.col("_side") == 0, F.struct("_t", "_ord", "_ver"))).alias("_blast"),
+        F.max("_side").alias("_need"))
+    earlier = Window.partitionBy(*kcols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (summary.withColumn("_carry", F.last("_blast", ignorenulls=True).over(earlier)["_ver"])
+             .where(F.col("_need") == 1).select(*kcols, "_b", "_carry"))
 
     result = (matched.join(carry, [*kcols, "_b"], "left")
               .select("_left.*", F.coalesce("_inb", "_carry").alias(out_col)))
