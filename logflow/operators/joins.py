@@ -57,12 +57,12 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]]
                          F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
                          F.col(right_order).cast("long").alias("_ord"),
                          F.lit(None).cast(left_type).alias("_left"), F.col(payload).alias("_ver"))
+    # Left rows with a null key stay in: no right row has a null key, so they
+    # find no version and get null, without a second pass over the left side.
     all_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kcols])
-    null_key_left = lrows.where(~all_keys)
-    keyed_left = lrows.where(all_keys)
     keyed_right = rrows.where(all_keys)
 
-    both = keyed_left.unionByName(keyed_right).withColumn("_b", time_chunk("_t", bucket_seconds))
+    both = lrows.unionByName(keyed_right).withColumn("_b", time_chunk("_t", bucket_seconds))
     in_bucket = (Window.partitionBy(*kcols, "_b").orderBy("_t", "_side", "_ord")
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = (both.withColumn("_inb", F.last("_ver", ignorenulls=True).over(in_bucket))
@@ -77,10 +77,8 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]]
     carry = (summary.withColumn("_carry", F.last("_blast", ignorenulls=True).over(earlier)["_ver"])
              .where(F.col("_need") == 1).select(*kcols, "_b", "_carry"))
 
-    result = (matched.join(carry, [*kcols, "_b"], "left")
-              .select("_left.*", F.coalesce("_inb", "_carry").alias(out_col)))
-    unmatched = null_key_left.select("_left.*", F.lit(None).cast(payload_type).alias(out_col))
-    return result.unionByName(unmatched)
+    return (matched.join(carry, [*kcols, "_b"], "left")
+            .select("_left.*", F.coalesce("_inb", "_carry").alias(out_col)))
 
 
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
