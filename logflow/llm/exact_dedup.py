@@ -68,14 +68,16 @@ def build_index(entries: DataFrame, docs: DataFrame, key_of, capacity: int) -> D
     prefix = lambda depth: F.shiftrightunsigned("key", 64 - depth).cast("int") if depth else F.lit(0)
     counts = dict(shared.groupBy(prefix(MAX_DEPTH)).count().collect())
     directory = build_directory(counts, capacity)
-    buckets = spark.createDataFrame(list(enumerate(directory)), "prefix int, bucket int")
-
     texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
     texts = texts.withColumn("key", key_of(F.col("text"))).join(shared, "key", "left_semi")
     chains = (texts.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-              .withColumn("prefix", prefix(len(directory).bit_length() - 1))
-              .join(F.broadcast(buckets), "prefix").drop("prefix"))
+              .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
+    if len(directory) == 1:
+        chains = chains.withColumn("bucket", F.lit(0))
+    else:
+        buckets = spark.createDataFrame(list(enumerate(directory)), "prefix int, bucket int")
+        chains = (chains.withColumn("prefix", prefix(len(directory).bit_length() - 1))
+                  .join(F.broadcast(buckets), "prefix").drop("prefix"))
     return stored(chains.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "dedup-index")
 
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm import exact_dedup, packing, sharding
+from logflow.llm import decontamination, exact_dedup, packing, quality, sharding, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,29 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 40 shards along a curve through language, source and size."""
     return (sharding.hilbert_shards(table(spark, data_dir, "documents"), 40)
             .withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of its words in benchmark passages, and a digest of the items."""
+    found = decontamination.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    hits = F.aggregate(F.transform("spans", lambda at, i: F.when(i % 2 == 0, -at).otherwise(at)), F.lit(0).cast("long"), lambda a, b: a + b)
+    return found.select("doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt without the third of documents that is held out."""
+    docs = table(spark, data_dir, "documents")
+    model = toxicity.train(docs, table(spark, data_dir, "labels"), folds=3, held_out=1)
+    return toxicity.score(docs, model).select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt without the fifth of documents that is held out."""
+    docs = table(spark, data_dir, "documents")
+    model = quality.train(docs, table(spark, data_dir, "labels"), folds=5, held_out=0)
+    return quality.score(docs, model).select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
