@@ -13,6 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,11 +94,18 @@ def _scan(batches: Iterator[pa.RecordBatch], windows: Windows, with_rows: bool)
         yield pa.RecordBatch.from_pydict(out)
 
 
+def window_sets(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[Broadcast]:
+    """The windows of ``benchmark(item_id, text)``, in as many broadcast sets as its size asks for."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text is not null")
+    blocks = (items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) // block_bytes + 1
+    parts = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect() for block in range(blocks))
+    return [benchmark.sparkSession.sparkContext.broadcast(Windows([tuple(r) for r in part])) for part in parts]
+
+
 FOUND = "n_words long, spans array<int>, items array<string>"
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, columns: list[str] | None = None,
-                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every row of ``docs(doc_id, text)`` with the words that lie in passages of ``benchmark(item_id, text)``.
 
     A passage is any ten consecutive words of an item, or all words of a shorter
@@ -106,20 +114,29 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, columns: list[str] | No
     id, a null id is named by an empty string.  Empty tables are fine on
     either side.
 
-    Returns ``doc_id`` (or ``columns``) and ``n_words``, ``spans`` (first word and end of
+    Returns ``doc_id``, ``n_words``, ``spans`` (first word and end of
     each run of hit words, flat) and ``items`` (ids as sorted strings).
     """
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    blocks = size // block_bytes + 1
-    rows = docs.select(*(columns or ["doc_id", "text"]))
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        windows = docs.sparkSession.sparkContext.broadcast(Windows([tuple(r) for r in part]))
-        keep = columns is not None or block < blocks - 1
+    sets = window_sets(benchmark, block_bytes)
+    rows = docs.select("doc_id", "text")
+    for block, windows in enumerate(sets):
+        keep = block < len(sets) - 1
         kept = [f for f in rows.schema.fields if f.name not in ("n_words", "spans", "items") and (keep or f.name == "doc_id")]
         schema = ", ".join(chain((f"`{f.name}` {f.dataType.simpleString()}" for f in kept), [FOUND]))
         rows = rows.mapInArrow(lambda batches, w=windows, k=keep: _scan(batches, w.value, k), schema)
-        if block < blocks - 1:
+        if keep:
             rows = stored(rows, "decontaminated")
     return rows
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs`` without any word in a passage of ``benchmark``, all columns unchanged."""
+    for windows in window_sets(benchmark, block_bytes):
+        def clean(batches: Iterator[pa.RecordBatch], windows: Broadcast = windows) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                free = [[not s for s in part.column("spans").to_pylist()] for part in _scan([batch.select(["doc_id", "text"])], windows.value, False)]
+                if free:
+                    yield batch.filter(pa.array(sum(free, [])))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm import decontamination, exact_dedup, packing, quality, sharding, toxicity
+from logflow.llm import decontamination, exact_dedup, near_duplicates, packing, quality, sharding, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(docs, model).select(
         "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of documents that share four fifths of their shingles."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents")).drop("text_key")
