@@ -5,7 +5,8 @@ transpose counts the shingles that two documents share.  The product is taken in
 two blocks of columns.  If two sets reach the similarity bound, they meet in the
 first few columns of each, so the first block, a fifth of all entries, finds every
 possible pair; columns of common shingles come last, which keeps this block sparse.
-The other columns are multiplied only for pairs whose sizes allow a link.
+The other columns are multiplied only for pairs whose sizes, and a bound on how far
+their sets differ, allow a link.
 
 Equal sets are one row of the matrix.  Within a column of the first block, rows are
 first paired with a single leader; only rows that are then still in different
@@ -15,7 +16,7 @@ pairs for each member, and no link between components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from logflow.llm.storage import rows_with_ids, stored
 WORDS, PERCENT = 5, 80
 #: Slots of the table that tells common shingles from others.
 SLOT_BITS = 20
+#: Bits of a set's parity map, and of the filter for texts whose sets are compared.
+PARITY_BITS, FILTER_BITS = 1024, 25
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -52,6 +55,20 @@ def set_key(shingles: np.ndarray) -> int:
         return int(tx.mix(np.atleast_1d(tx.mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles)))).view(np.int64)[0])
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each slot, whether an odd number of the set's shingles fall into it, as 64-bit words.
+
+    Two maps differ in at most as many bits as the sets differ in shingles.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def summed(df: DataFrame, column: str, add: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type, size: int) -> np.ndarray:
+    """Combine the arrays in a binary column, one for each task, on the way to the driver."""
+    return (df.rdd.map(lambda r: np.frombuffer(r[column], kind)).treeAggregate(np.zeros(size, dtype=kind), add, add, depth=3))
+
+
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """How common the shingles of each slot are in the whole corpus, in powers of two."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,10 +76,9 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
         for batch in tx.slices(batches):
             slots = np.concatenate(shingle_sets(batch.column("text"))) >> np.uint64(64 - SLOT_BITS)
             total += np.bincount(slots.astype(np.int64), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["counts"])
 
-    tables = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r.counts, np.int64))
-    total = tables.treeAggregate(np.zeros(1 << SLOT_BITS, dtype=np.int64), np.add, np.add, depth=3)
+    total = summed(docs.select("text").mapInArrow(count, "counts binary"), "counts", np.add, np.float32, 1 << SLOT_BITS)
     return np.log2(np.maximum(total, 1)).astype(np.uint8)
 
 
@@ -92,11 +108,46 @@ def _fits(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose parity maps leave room for a link, with the sets' text keys."""
+    side = lambda name: classes.select(F.col("key").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n_shingles", "parity", "text_key")))
+    apart = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    most = (F.col("a_n_shingles") + F.col("b_n_shingles")) * (100 - percent)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(apart * (100 + percent) <= most).select("a", "b", "a_text_key", "b_text_key")
+
+
+def sets_of(docs: DataFrame, text_keys: DataFrame) -> DataFrame:
+    """``key, grams`` of the texts whose ``text_key`` is wanted, and of a few more.
+
+    A bit map of fixed size keeps other texts from being cut into shingles and shuffled.
+    """
+    mask = (1 << FILTER_BITS) - 1
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << FILTER_BITS, dtype=bool)
+        for batch in batches:
+            seen[batch.column(0).to_numpy() & mask] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(seen).tobytes()])], ["bits"])
+
+    bits = summed(text_keys.mapInArrow(mark, "bits binary"), "bits", np.bitwise_or, np.uint8, 1 << FILTER_BITS - 3)
+    wanted = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("text_key").to_numpy() & mask
+            known = (wanted.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1
+            for part in tx.slices([batch.filter(pa.array(known.astype(bool)))]):
+                sets = {set_key(s): s for s in shingle_sets(part.column("text"))}
+                yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([s.view(np.int64) for s in sets.values()], pa.list_(pa.int64()))], ["key", "grams"])
+
+    return docs.select("text", "text_key").mapInArrow(cut, "key long, grams array<long>").dropDuplicates(["key"])
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have at least ``percent`` of their union in common."""
     side = lambda name: sets.select(F.col("key").alias(name), F.col("grams").alias(f"{name}_grams"))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
+    return (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
             .where(shared * 100 >= (F.size("a_grams") + F.size("b_grams") - shared) * percent).select("a", "b"))
 
 
@@ -115,24 +166,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int
         for batch in tx.slices(batches):
             sets = shingle_sets(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([set_key(s) for s in sets], pa.int64())], ["doc_id", "text_key", "n_shingles", "key"])
+                                              pa.array([set_key(s) for s in sets], pa.int64()), pa.array([parities(s) for s in sets], pa.list_(pa.int64()))],
+                                             ["doc_id", "text_key", "n_shingles", "key", "parity"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    rows = stored(docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(measure, "doc_id long, text_key long, n_shingles long, key long"), "shingle-counts")
-    classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("first_id"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("text_key", F.xxhash64("text"))
+    rows = stored(docs.mapInArrow(measure, "doc_id long, text_key long, n_shingles long, key long, parity array<long>"), "shingle-counts")
+    one = rows.where("n_shingles > 0 and doc_id is not null").groupBy("key").agg(F.min_by(F.struct("doc_id", "text_key", "n_shingles", "parity"), "doc_id").alias("one"))
+    classes = stored(one.select("key", F.col("one.doc_id").alias("first_id"), "one.text_key", "one.n_shingles", "one.parity"), "shingle-classes")
 
     entries = first_columns(docs.where("doc_id is not null"), percent)
     shared = entries.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("gram")
     members = stored(entries.join(shared, "gram").distinct(), "columns")
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches):
-            sets = shingle_sets(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["key", "grams"])
-
-    wanted = members.select("key").distinct().join(classes, "key").select(F.col("first_id").alias("doc_id"))
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(sets_of, "key long, grams array<long>").dropDuplicates(["key"]), "shingle-sets")
-
     links, members = None, members.withColumn("component", F.col("key"))
     for turn in range(leader_rounds + 1):
         if turn < leader_rounds:
@@ -144,7 +189,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int
         others = others.select("gram", F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
         pairs = (members.join(others, "gram").where((F.col("component") != F.col("other_component")) & _fits(F.col("n"), F.col("other_n"), percent))
                  .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
-        found = stored(linked(pairs, sets, percent), "near-links")
+        pairs = stored(possible(pairs, classes, percent), "near-pairs")
+        sets = sets_of(docs, pairs.select(F.explode(F.array("a_text_key", "b_text_key"))).distinct())
+        found = stored(linked(pairs, stored(sets, "shingle-sets"), percent), "near-links")
         links = found if links is None else links.unionByName(found)
         names = components(links)
         if turn < leader_rounds:
@@ -154,7 +201,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int
             if members.isEmpty():
                 break
 
-    named = classes.join(names, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    named = classes.select("key", "first_id").join(names, "key", "left").withColumn("component", F.coalesce("component", "key"))
     named = stored(named, "near-classes")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = named.join(smallest, "component").select("key", "component_id")

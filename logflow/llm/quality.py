@@ -22,6 +22,7 @@ from logflow.llm.labelled import labelled_sample
 
 #: Words share this many vectors by their hash; size and width bound what a task holds and sends.
 BUCKETS, WIDTH, REACH = 8192, 48, 2
+SLICE = 1 << 20  # bytes of text at a time; each word takes several hundred bytes of vectors
 FEATURES = 2 * WIDTH + 2
 _SIGNS = tx.SPACED & ~tx.ALNUM
 
@@ -57,7 +58,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     """Unit vectors of all buckets of words over the whole corpus."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((BUCKETS, WIDTH))
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, limit=SLICE):
             total += neighbour_sums(batch.column("text"))
         yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["sums"])
 
@@ -130,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 0, held_out: int = 0,
     sample = labelled_sample(docs, labels, "quality", sample_rows, folds, held_out)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, limit=SLICE):
             rows = pooled(batch.column("text"), shared.value).astype("<f4")
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([r.tobytes() for r in rows])], ["label", "pooled"])
 
@@ -147,7 +148,7 @@ def score(docs: DataFrame, model: Network) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, limit=SLICE):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shared.value.score(batch.column("text")))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double")
