@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm import decontamination, exact_dedup, near_duplicates, packing, quality, sharding, toxicity
+from logflow.llm import decontamination, exact_dedup, language_model, licences, near_duplicates, packing, quality, sharding, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of documents that share four fifths of their shingles."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents")).drop("text_key")
+
+
+def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document by models learnt without the tenth that is held out."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    return language_model.score(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licences.licence_notices(table(spark, data_dir, "documents"))
