@@ -28,8 +28,8 @@ from logflow.llm.components import components
 from logflow.llm.storage import rows_with_ids, stored
 
 WORDS, PERCENT = 5, 80
-#: Slots of the table that tells common shingles from others.
-SLOT_BITS = 20
+#: Slots of the table that orders shingles by how common they are.
+SLOT_BITS = 22
 #: Bits of a set's parity map, and of the filter for texts whose sets are compared.
 PARITY_BITS, FILTER_BITS = 1024, 25
 
@@ -66,11 +66,12 @@ def parities(shingles: np.ndarray) -> np.ndarray:
 
 def summed(df: DataFrame, column: str, add: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type, size: int) -> np.ndarray:
     """Combine the arrays in a binary column, one for each task, on the way to the driver."""
-    return (df.rdd.map(lambda r: np.frombuffer(r[column], kind)).treeAggregate(np.zeros(size, dtype=kind), add, add, depth=3))
+    arrays = df.rdd.map(lambda r: np.frombuffer(r[column], kind))
+    return arrays.treeReduce(add, depth=3) if arrays.getNumPartitions() else np.zeros(size, dtype=kind)
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
-    """How common the shingles of each slot are in the whole corpus, in powers of two."""
+    """How often the shingles of each slot come in the whole corpus, at most 65,535 times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
         for batch in tx.slices(batches):
@@ -79,21 +80,21 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["counts"])
 
     total = summed(docs.select("text").mapInArrow(count, "counts binary"), "counts", np.add, np.float32, 1 << SLOT_BITS)
-    return np.log2(np.maximum(total, 1)).astype(np.uint8)
+    return np.minimum(total, 65_535).astype(np.uint16)
 
 
 def first_columns(docs: DataFrame, percent: int) -> DataFrame:
     """``gram, key, n``: the entries of each set in the first block of columns."""
-    levels = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))  # one byte for each slot
+    counts = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))  # two bytes for each slot
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches):
             sets = {set_key(s): s for s in shingle_sets(batch.column("text")) if len(s)}
             grams = []
             for s in sets.values():
-                level = levels.value[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+                common = counts.value[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
                 taken = len(s) - -(-percent * len(s) // 100) + 1
-                grams.append(s[np.argsort(level, kind="stable")[:taken]])
+                grams.append(s[np.argsort(common, kind="stable")[:taken]])
             size = [len(g) for g in grams]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([*grams, np.zeros(0, np.uint64)]).view(np.int64)),
