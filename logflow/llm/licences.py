@@ -98,8 +98,8 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     Null and empty texts have none; repeated rows each give their own; an empty table
     gives an empty result.
 
-    Returns ``doc_id, paragraph`` (its number in the text, from 0), ``family, probability``,
-    ``overlap`` (the share of the closest notice that it holds) and ``notice``, its text.
+    Returns ``doc_id, paragraph`` (the line's number in the text, from 0), ``family, probability``
+    and ``overlap``, the share of the closest notice that it holds.
     """
     names, w, b, thresholds = fit()
     notice_grams = [grams(t) for _, t in NOTICES]
@@ -107,10 +107,10 @@ def licence_notices(docs: DataFrame) -> DataFrame:
         [(g, [float(v) for v in w[i]], [float(g in n) for n in notice_grams]) for i, g in enumerate(names)], "gram string, weights array<double>, holds array<double>")
     classes, notices = len(FAMILIES) + 1, len(NOTICES)
     paragraphs = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-                  .select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice")))
-    found = (paragraphs.select("doc_id", "row", "paragraph", "notice", F.explode(paragraph_grams(F.col("notice"))).alias("gram"))
+                  .select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")))
+    found = (paragraphs.select("doc_id", "row", "paragraph", F.explode(paragraph_grams(F.col("line"))).alias("gram"))
              .join(F.broadcast(table), "gram").groupBy("row", "paragraph")
-             .agg(F.first("doc_id").alias("doc_id"), F.first("notice").alias("notice"),
+             .agg(F.first("doc_id").alias("doc_id"),
                   F.array(*(F.sum(F.col("weights")[k]) + float(b[k]) for k in range(classes))).alias("scores"),
                   F.array(*(F.sum(F.col("holds")[k]) / len(notice_grams[k]) for k in range(notices))).alias("held")))
     total = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp(s))
@@ -122,4 +122,4 @@ def licence_notices(docs: DataFrame) -> DataFrame:
             .withColumn("least", F.array(*map(F.lit, map(float, thresholds)))[(F.array_position(families, F.col("family")) - 1).cast("int")])
             .withColumn("overlap", F.array_max(F.zip_with("held", of_family, lambda h, f: F.when(f == F.col("family"), h).otherwise(0.0))))
             .where((F.col("probability") >= F.col("least")) & (F.col("overlap") >= CONFIRMED))
-            .select("doc_id", "paragraph", "family", "probability", "overlap", "notice"))
+            .select("doc_id", "paragraph", "family", "probability", "overlap"))
