@@ -78,6 +78,15 @@ def contexts(outcome: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def summed_by(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows that share an index, for each index below ``size``."""
+    order = np.argsort(index, kind="stable")
+    there, first = np.unique(index[order], return_index=True)
+    out = np.zeros((size, rows.shape[1]), rows.dtype)
+    out[there] = np.add.reduceat(rows[order], first, axis=0)
+    return out
+
+
 def train_part(weights: list[np.ndarray], frequency: np.ndarray, target: np.ndarray, context: np.ndarray, rate: float = 0.5) -> None:
     """One pass of noise-contrastive estimation; each batch shares its noise tokens."""
     r, c, q, b = weights
@@ -91,20 +100,13 @@ def train_part(weights: list[np.ndarray], frequency: np.ndarray, target: np.ndar
         false = -sure(x @ q[noise].T + b[noise], noise).astype(np.float32)
         dx = real[:, None] * q[w] + false @ q[noise]
         step = rate / len(w)
-        one_hot = np.zeros((len(w), OUTCOMES + 1), np.float32)
-        rows = np.arange(len(w))
-        one_hot[rows, w] = real
-        dq, db = one_hot[:, :OUTCOMES].T @ x, one_hot[:, :OUTCOMES].sum(0)
+        dq, db = summed_by(w, x * real[:, None], OUTCOMES), np.bincount(w, real, minlength=OUTCOMES)
         np.add.at(dq, noise, false.T @ x)
         np.add.at(db, noise, false.sum(0))
-        dr = np.zeros_like(r)
-        for k, h in enumerate((h1, h2)):
-            one_hot[:] = 0
-            one_hot[rows, h] = 1
-            dr += one_hot.T @ (dx * c[k])
+        dr = summed_by(h1, dx * c[0], OUTCOMES + 1) + summed_by(h2, dx * c[1], OUTCOMES + 1)
         dc = np.stack([(dx * r[h1]).sum(0), (dx * r[h2]).sum(0)])
         for value, slope in ((r, dr), (c, dc * 0.1), (q, dq), (b, db)):
-            value += step * slope
+            value += (step * slope).astype(np.float32)
 
 
 def log_probabilities(weights: list[np.ndarray], target: np.ndarray, context: np.ndarray) -> np.ndarray:
