@@ -14,16 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
-NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
+INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)\z"
+NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))\z"
 #: Numeric text accepted where a number may come as a string.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DIGITS = r"^[0-9]+$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def parse(text: Column) -> Column:
-    """Text to VARIANT; null when the text is not exactly one JSON value."""
-    return F.try_parse_json(text)
+    """Text to VARIANT; null when the text is not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows.  Text is one
+    value only if it is valid both as an array's single element and as a field.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(as_field.isNotNull() & (F.size(as_array(element)) == 1), F.try_variant_get(element, "$[0]", "variant"))
 
 
 def as_object(v: Column) -> Column:

@@ -70,10 +70,16 @@ def tumbling(time_col: str, size: str) -> Column:
 
 def hopping(time_col: str, size: str, slide: str) -> Column:
     """Windows of ``size`` starting at every multiple of ``slide``; a record falls
-    in each window with ``start <= t < end``."""
+    in each window with ``start <= t < end``.  Callers drop windows that start before
+    the epoch with :func:`since_epoch`."""
     return F.window(time_col, size, slide)
 
 
+def since_epoch(window_start: Column) -> Column:
+    """Whether a window starts at the epoch or later."""
+    return F.unix_micros(window_start) >= 0
+
+
 def counted_in(window_end: Column, stream_time: Column) -> Column:
     """A record counts in a window unless stream time has reached its end."""
     return stream_time < window_end

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.broadcast import broadcast_if_small
 from ..operators.joins import ASOF_BUCKET_SECONDS, asof_join, interval_join
 from ..operators.tables import table_snapshot
 from ..sources.logs import ABBREVIATION_LOG, ALPHABET_LOG, distinct_records, keyed, read_log
@@ -50,9 +49,9 @@ def abbreviation_asof_description(spark: SparkSession, data_dir: str,
 
 def abbreviation_global_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each abbreviation joined with the final description table, copied to every
-    executor when its measured size allows."""
+    executor if adaptive execution finds it small enough."""
     desc = _table(read_log(spark, data_dir, ALPHABET_LOG)).withColumnRenamed("value", "description")
-    return (_abbreviations(spark, data_dir).join(broadcast_if_small(desc), "key", "inner")
+    return (_abbreviations(spark, data_dir).join(desc, "key", "inner")
             .select("key", "abbreviation", "description", "timestamp", "partition", "offset"))
 
 

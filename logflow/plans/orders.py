@@ -16,7 +16,6 @@ from ..functions import jsonstrict as J
 from ..functions.jsonout import compact_json
 from ..functions.timefmt import (ORDER_ZONE, iso_local_text, local_to_instant,
                                  parse_local_datetime, truncate_millis)
-from ..operators.broadcast import broadcast_if_small
 from ..operators.joins import ASOF_BUCKET_SECONDS, asof_join
 from ..operators.scan import CHUNK
 from ..operators.windows import by_log_chunk, counted_in, drop_copies, tumbling, with_stream_time
@@ -285,7 +284,7 @@ def store_revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _current_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = snapshot_from_versions(store_versions(read_log(spark, data_dir, STORE_LOG)))
-    return broadcast_if_small(stores.drop("updated_at"))
+    return stores.drop("updated_at")
 
 
 def store_order_count_with_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ..functions.text import upper_full, utf16_length
 from ..functions.timefmt import DISPLAY_ZONE, instant_to_local
 from ..operators.scan import CHUNK, offset_chunk
 from ..operators.tables import latest_per_key
-from ..operators.windows import (by_log_chunk, counted_in, drop_copies, hopping, sliding_counts,
+from ..operators.windows import (since_epoch, by_log_chunk, counted_in, drop_copies, hopping, sliding_counts,
                                  tumbling, with_final_stream_time, with_stream_time)
 from ..sources.logs import WORD_LOG, distinct_records, keyed_values, read_log
 
@@ -66,7 +66,7 @@ def words_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     Row counts of the table's updates (values and deletes) are recorded as the
     ``words_table_updates`` metrics of the job.
     """
-    log = _log(spark, data_dir).where(F.col("key").isNotNull()).observe(
+    log = distinct_records(_log(spark, data_dir).where(F.col("key").isNotNull())).observe(
         "words_table_updates",
         F.count(F.lit(1)).alias("updates"),
         F.count(table_value()).alias("values"),
@@ -178,6 +178,7 @@ def word_hopping_counts(spark: SparkSession, data_dir: str, chunk_size: int = 1
     """Closed 5-second windows every 3 seconds per key, with bounds also in local time."""
     counts = _window_counts(words_with_stream_time(spark, data_dir, chunk_size),
                             hopping("timestamp", HOPPING_SIZE, HOPPING_SLIDE))
+    counts = counts.where(since_epoch(F.col("window_start")))
     return (counts.withColumn("window_start_local", instant_to_local(F.col("window_start"), zone))
             .withColumn("window_end_local", instant_to_local(F.col("window_end"), zone)))
 

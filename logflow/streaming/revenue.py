@@ -74,7 +74,7 @@ def start_store_windowed_revenue(spark: SparkSession, order_dir: str, store_dir:
                      .agg(F.count(F.lit(1)).alias("order_count"),
                           F.sum("final_amount").cast(O.REVENUE).alias("revenue"),
                           F.max("event_time").alias("last_time")))
-            current = read_upsert_table(spark, tot_dir, WINDOW_TOTALS, WINDOW_KEY)
+            current = read_upsert_table(spark, tot_dir, WINDOW_TOTALS, WINDOW_KEY, batch_id)
             touched = (delta.unionByName(current.join(delta.select(*WINDOW_KEY), WINDOW_KEY, "left_semi"))
                        .groupBy(*WINDOW_KEY, "window_end")
                        .agg(F.sum("order_count").cast("long").alias("order_count"),

@@ -45,24 +45,32 @@ def _completed_batches(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def read_append_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All rows of an append table, with their ``batch_id``."""
+def _batch_of(folder: str) -> int:
+    return int(folder.rstrip("/").rsplit("=", 1)[1])
+
+
+def read_append_table(spark: SparkSession, root: str, schema: T.StructType, before_batch: int | None = None) -> DataFrame:
+    """All rows of an append table, with their ``batch_id``.
+
+    A batch that reads the table it writes to passes its own number as
+    ``before_batch``: when it is replayed, its old folder is about to be replaced.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    folders = _completed_batches(spark, root)
+    folders = [f for f in _completed_batches(spark, root) if before_batch is None or _batch_of(f) < before_batch]
     if not folders:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", root).parquet(*folders)
 
 
 def read_upsert_table(spark: SparkSession, root: str, schema: T.StructType,
-                      key_cols: Sequence[str]) -> DataFrame:
+                      key_cols: Sequence[str], before_batch: int | None = None) -> DataFrame:
     """Current rows of an upsert table: latest batch per key, deletes applied.
 
     ``schema`` lists the table's columns; the batch folders also carry
     ``_deleted``.
     """
     with_flag = T.StructType(list(schema.fields) + [T.StructField(DELETED, T.BooleanType())])
-    rows = read_append_table(spark, root, with_flag)
+    rows = read_append_table(spark, root, with_flag, before_batch)
     value_cols = [f.name for f in schema.fields if f.name not in key_cols]
     latest = rows.groupBy(*key_cols).agg(
         F.max_by(F.struct(*[F.col(c) for c in value_cols + [DELETED]]), F.col(BATCH_COL)).alias("_row"))
@@ -78,9 +86,8 @@ def upsert_rows(df: DataFrame, deleted) -> DataFrame:
 def read_state(spark: SparkSession, root: str, schema: T.StructType, before_batch: int) -> DataFrame:
     """The state snapshot a batch starts from: the latest completed batch
     folder with a smaller id (empty when there is none)."""
-    folders = [f for f in _completed_batches(spark, root)
-               if int(f.rstrip("/").rsplit("=", 1)[1]) < before_batch]
+    folders = [f for f in _completed_batches(spark, root) if _batch_of(f) < before_batch]
     if not folders:
         return spark.createDataFrame([], schema)
-    latest = max(folders, key=lambda f: int(f.rstrip("/").rsplit("=", 1)[1]))
+    latest = max(folders, key=_batch_of)
     return spark.read.schema(schema).parquet(latest)

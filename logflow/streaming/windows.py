@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timefmt import DISPLAY_ZONE, instant_to_local
 from ..operators.scan import CHUNK
-from ..operators.windows import by_log_chunk, counted_in, sliding_counts, with_stream_time
+from ..operators.windows import since_epoch, by_log_chunk, counted_in, sliding_counts, with_stream_time
 from ..plans import orders as O
 from ..plans import words as W
 from ..sources.logs import LOG_SCHEMA, keyed_values, read_log_stream
@@ -79,7 +79,7 @@ def start_word_window_counts(spark: SparkSession, source_dir: str, out_dir: str,
         seeded = seeded_stream_time(batch, ["partition"], "timestamp", carried)
         window = F.window("timestamp", size, slide) if slide else F.window("timestamp", size)
         counted = (seeded.withColumn("w", window)
-                   .where(counted_in(F.col("w.end"), F.col("stream_time")))
+                   .where(counted_in(F.col("w.end"), F.col("stream_time")) & since_epoch(F.col("w.start")))
                    .groupBy("key", "partition", F.col("w.start").alias("window_start"),
                             F.col("w.end").alias("window_end"))
                    .agg(F.count(F.lit(1)).alias("count")))
@@ -230,7 +230,11 @@ def start_store_windowed_order_count(spark: SparkSession, source_dir: str, out_d
             type_clock = st_now.groupBy("order_type").agg(F.max("stream_time").alias("_close"),
                                                           F.min("stream_time").alias("_settled"))
             touched = counted.select("order_type", "location_id", "window_start").withColumn("_touched", F.lit(True))
-            merged = (counted.unionByName(windows_prev)
+            keys = ["order_type", "location_id", "window_start"]
+            # A window that has left the state is counted on from what the table has.
+            published = (read_upsert_table(spark, f"{out_dir}/output", ORDER_WINDOWS, [*keys, "window_end"], batch_id)
+                         .join(counted.select(*keys), keys, "left_semi").join(windows_prev.select(*keys), keys, "left_anti"))
+            merged = (counted.unionByName(windows_prev).unionByName(published.select(*counted.columns))
                       .groupBy("order_type", "location_id", "window_start", "window_end")
                       .agg(F.sum("order_count").cast("long").alias("order_count"))
                       .join(F.broadcast(type_clock), "order_type")

@@ -177,3 +177,25 @@ def test_order_asof_store_sees_the_store_of_its_time(spark, tmp_path):
     d = write_logs(spark, tmp_path, {"order_log": order_rows, "store_log": store_rows})
     got = {r["order_id"]: r["contact_num"] for r in orders.order_asof_store(spark, d, bucket_seconds=60).collect()}
     assert got == {1: "v1", 2: "v1", 4: "v2", 5: "v2"}
+
+
+def test_json_is_exactly_one_value_in_any_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from logflow.functions import jsonstrict, timefmt
+
+    texts = ['{"a":1}', '{"a":1} junk', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}],[', "", ' {"a":1} ', None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert {r.i for r in df.where(jsonstrict.as_object(jsonstrict.parse(F.col("t"))).isNotNull()).collect()} == {0, 6}
+    assert df.limit(1).select(F.lit("12\n").rlike(jsonstrict.DIGITS)).first()[0] is False
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            local = timefmt.parse_local_datetime(F.lit("2026-03-08T02:30:00.5"))  # skipped by New York's clocks
+            instant = timefmt.local_to_instant(local)
+            got = df.limit(1).select(F.unix_micros(instant), timefmt.iso_local_text(local), timefmt.instant_to_local(instant, "-02:00").cast("string")).first()
+            assert tuple(got) == (1_772_944_200_500_000, "2026-03-08T02:30:00.5", "2026-03-08 02:30:00.5")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
