@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from logflow.plans import alphabet, orders, words
 from logflow.sources.logs import LOG_SCHEMA
-from logflow.streaming import asof, jobs, windows
+from logflow.streaming import asof, jobs, revenue, windows
 from logflow.streaming.runner import run_until_done
 
 from .frames import spark_rows
 from .logs import log_rows, write_logs
+from .test_orders import order
 
 WORDS = [("A", "Apple", 30), ("A", "Alligator", 31), ("B", "Bus", 31.5), ("A", "Ox", 33), ("B", "Bus", 34),
          ("A", "late", 20), ("B", None, 36), ("A", "Ambulance", 37), ("C", "Cat", 41), ("A", "Apple", 45),
@@ -99,3 +102,37 @@ def test_order_feeds_stream_routes_once(spark, tmp_path):
     batch_dir = write_logs(spark, tmp_path / "batch", {"order_log": rows})
     out = two_runs(spark, tmp_path / "f", rows, lambda s, o, c: jobs.start_order_revenue_feeds(spark, s, o, c), 3)
     assert spark_rows(jobs.read_revenue_feeds(spark, out)) == spark_rows(orders.order_revenue_feeds(spark, batch_dir))
+
+
+def test_revenue_survives_a_lost_commit(spark, tmp_path, small_dir):
+    """After a crash before the commit, the last batch runs again over its own output."""
+    src = {name: str(tmp_path / name) for name in ("order_log", "store_log")}
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    expected = spark_rows(orders.store_windowed_revenue(spark, small_dir))
+    log = {name: spark.read.parquet(f"{small_dir}/{name}.parquet") for name in src}
+    middle = log["order_log"].approxQuantile("offset", [0.5], 0.0)[0]
+    for part in (log["order_log"].where(F.col("offset") <= middle), log["order_log"].where(F.col("offset") > middle)):
+        part.coalesce(1).write.mode("append").parquet(src["order_log"])
+        if not os.path.exists(src["store_log"]):
+            log["store_log"].coalesce(1).write.parquet(src["store_log"])
+        run_until_done(revenue.start_store_windowed_revenue(spark, src["order_log"], src["store_log"], out, ckpt))
+    before = spark_rows(revenue.read_store_windowed_revenue(spark, out))
+    commits = sorted((f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()), key=int)
+    for name in (commits[-1], f".{commits[-1]}.crc"):  # the commit and its checksum
+        os.rename(f"{ckpt}/commits/{name}", tmp_path / f"lost{name}")
+    run_until_done(revenue.start_store_windowed_revenue(spark, src["order_log"], src["store_log"], out, ckpt))
+    assert before == spark_rows(revenue.read_store_windowed_revenue(spark, out))
+    assert len(before) == len(expected)
+
+
+def test_closed_order_windows_go_on_counting(spark, tmp_path):
+    """A partition that first appears after a window has closed still adds to it."""
+    day = "2022-12-05T08:55:"
+    rows = [("1", order(1, "store_1", 1.0, "GENERAL", day + "31"), 1, 0, 0), ("2", order(2, "store_1", 1.0, "GENERAL", day + "59"), 2, 0, 1)]
+    rows += [(str(i), order(i, "store_1", 1.0, "GENERAL", day + "32"), i, 1, i) for i in (3, 4, 5)]
+    rows += [("6", order(6, "store_1", 1.0, "GENERAL", day + "59"), 6, 1, 6)]
+    batch_dir = write_logs(spark, tmp_path / "batch", {"order_log": rows})
+    out = two_runs(spark, tmp_path / "t", rows, lambda s, o, c: windows.start_store_windowed_order_count(spark, s, o, c), 2)
+    got = windows.read_store_window_counts(spark, out)
+    assert [r.order_count for r in got.collect()] == [4]
+    assert spark_rows(got, ["order_count"]) == spark_rows(orders.store_windowed_order_count(spark, batch_dir), ["order_count"])
