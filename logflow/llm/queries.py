@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm import decontamination, exact_dedup, language_model, licences, near_duplicates, packing, quality, sharding, toxicity
+from logflow.llm import decontamination, exact_dedup, language_model, licences, near_duplicates, packing, quality, repeated_passages, sharding, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,10 @@ def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return licences.licence_notices(table(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents have."""
+    left = repeated_passages.without_repeats(table(spark, data_dir, "documents"))
+    lengths = F.aggregate(F.transform("removed", lambda at, i: F.when(i % 2 == 0, -at).otherwise(at)), F.lit(0).cast("long"), lambda a, b: a + b)
+    return left.select("doc_id", "n_bytes", lengths.alias("n_removed"), (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

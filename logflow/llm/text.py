@@ -88,6 +88,21 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return span_hasher(data)(starts, ends)
 
 
+def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A plain polynomial for each string of ``size`` bytes, joined from strings of 1, 2, 4, ... bytes."""
+    part = data.astype(np.uint64) + np.uint64(1)
+    count = len(data) - size + 1
+    total, done, width = np.zeros(count, dtype=np.uint64), 0, 1
+    while done < size:
+        factor = np.uint64(pow(_BASE, width, 1 << 64))
+        if size & width:
+            total = total * factor + part[done:done + count]
+            done += width
+        part = part[:-width] * factor + part[width:]
+        width *= 2
+    return total
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest runs of bytes that ``kinds`` allows, cut at ``bounds``."""
     inside = np.zeros(len(data) + 2, dtype=bool)

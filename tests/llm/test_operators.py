@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logflow.llm import (decontamination, exact_dedup, language_model, licences, near_duplicates, packing, quality,
-                         sharding, toxicity)
+                         repeated_passages, sharding, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string"
 WORDS = ["sun", "Moon", "été", "river", "stone", "tree", "cloud", "bird", "road", "wind", "star", "lake", "hill", "rain", "sand", "fire"]
@@ -206,3 +206,42 @@ def test_licence_notices(spark, docs, nothing):
     rows = licences.licence_notices(table(spark, texts)).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in rows} == {(1, 1, "Apache-2.0"), (2, 0, "MIT"), (4, 2, "GPL")}
     assert licences.licence_notices(docs).count() == licences.licence_notices(nothing).count() == 0
+
+
+def bytes_left(texts: dict, length: int) -> dict:
+    """What stays of each text, by a table of the first document of every string."""
+    raw = {i: (t or "").encode() for i, t in texts.items()}
+    first = {}
+    for i in sorted(raw):
+        for at in range(len(raw[i]) - length + 1):
+            first.setdefault(raw[i][at:at + length], i)
+    left = {}
+    for i, data in raw.items():
+        gone = {k for at in range(len(data) - length + 1) if first[data[at:at + length]] < i for k in range(at, at + length)}
+        left[i] = bytes(b for k, b in enumerate(data) if k not in gone)
+    return left
+
+
+@pytest.mark.parametrize(("length", "anchor", "bucket_bytes"), [(50, 20, 32 << 20), (50, 20, 3_000), (12, 5, 1_000)])
+def test_repeated_passages_equal_brute_force(spark, length, anchor, bucket_bytes):
+    draw = random.Random(length)
+    passages = [sentence(100 + i, 12) for i in range(6)]
+    texts = {}
+    for i in range(80):
+        parts = [draw.choice(passages)[draw.randrange(30):] if draw.random() < .5 else sentence(1000 + i * 9 + k, draw.randrange(12)) for k in range(4)]
+        texts[i] = draw.choice(["", " ", "é"]).join(parts)
+    texts |= {80: texts[3], 81: "a" * 49, 82: "a" * 49, 83: "a" * 500, 84: "b" + "a" * 60 + "b", 85: None, 86: ""}
+    rows = repeated_passages.without_repeats(table(spark, texts).repartition(3), length, anchor, bucket_bytes).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == bytes_left(texts, length)
+    for r in rows:
+        data, spans = (texts[r.doc_id] or "").encode(), r.removed
+        assert r.n_bytes == len(data) and spans == sorted(set(spans))
+        assert b"".join(data[a:b] for a, b in zip([0, *spans[1::2]], [*spans[::2], len(data)], strict=True)) == bytes(r.kept)
+
+
+def test_repeated_passages_of_odd_rows(docs, nothing, texts):
+    rows = repeated_passages.without_repeats(docs).collect()
+    left = bytes_left(texts, 50)
+    assert len(rows) == docs.count()
+    assert all(bytes(r.kept) == (left[r.doc_id] if r.doc_id else texts[7].encode()) for r in rows)
+    assert repeated_passages.without_repeats(nothing).count() == 0
