@@ -32,7 +32,7 @@ from logflow.llm.storage import stored
 
 LENGTH, ANCHOR = 50, 20
 #: Bytes of text whose records make up one bucket.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 #: The place of rows without an id, after all others.
 LAST = (1 << 63) - 1
 
