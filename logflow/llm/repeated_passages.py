@@ -8,8 +8,10 @@ the text many times over.  This operator sends about one record for fifteen byte
    Equal windows have equal anchors, and neighbouring windows mostly share theirs.  A
    run of windows with one anchor is one record, with a hash of all the bytes it covers.
 2. Records meet by anchor.  A run whose bytes an earlier document has as well is covered
-   as a whole.  A run stays open if others have its anchor but different bytes: then
-   they may still share some of their windows, as at the ends of a repeated passage.
+   as a whole.  Otherwise its windows may still be shared in part, as at the ends of a
+   repeated passage.  Those that reach far to the left of the anchor have one 35-byte
+   string in common, the rest one to the right; each half stays open only if another
+   document has that string between different bytes.
 3. The windows of open runs meet by their own hash, which settles the rest.
 
 Records travel in packed columns, a bucket of anchors to a task; the number of buckets
@@ -36,8 +38,9 @@ BUCKET_BYTES = 8 << 20
 #: The place of rows without an id, after all others.
 LAST = (1 << 63) - 1
 
-#: A run of windows: hashes of its anchor and its bytes, its document, its first window and their number.
-RUN = {"anchor": np.uint32, "content": np.uint64, "doc": np.int64, "text_key": np.int64, "start": np.uint32, "windows": np.uint32}
+#: A run of windows: hashes of what its left windows, its right windows and all of them cover,
+#: its document, its first window, and how many windows are left ones and how many there are.
+RUN = {"left": np.uint32, "right": np.uint32, "content": np.uint64, "doc": np.int64, "text_key": np.int64, "start": np.uint32, "lefts": np.uint8, "windows": np.uint8}
 RUNS_SCHEMA = "bucket int, settled boolean, " + ", ".join(f"{name} binary" for name in RUN)
 SPANS_SCHEMA = "doc long, text_key long, covered binary, open binary"
 Runs = dict[str, np.ndarray]
@@ -66,27 +69,43 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int, anchor: int
     return windows[first], windows[last], at[first]
 
 
-def settle(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
-    """Which runs an earlier document has as a whole, and which of the others stay open."""
-    n = len(runs["doc"])
-    covered, still_open = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
-    if n:
-        order = np.lexsort((runs["doc"], runs["content"], runs["anchor"]))
-        anchor, content, doc = (runs[name][order] for name in ("anchor", "content", "doc"))
-        new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
-        new_content = new_anchor | np.r_[True, content[1:] != content[:-1]]
-        later = doc > doc[new_content][np.cumsum(new_content) - 1]
-        groups, starts = np.cumsum(new_anchor) - 1, np.flatnonzero(new_anchor)
-        mixed = (np.add.reduceat(new_content.astype(np.int64), starts) > 1) & (np.maximum.reduceat(doc, starts) > np.minimum.reduceat(doc, starts))
-        covered[order], still_open[order] = later, ~later & mixed[groups]
-    return covered, still_open
+def repeated(content: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which runs an earlier document has as a whole."""
+    order = np.lexsort((doc, content))
+    new = np.r_[True, content[order][1:] != content[order][:-1]][:len(order)]
+    out = np.zeros(len(order), dtype=bool)
+    out[order] = doc[order] > doc[order][new][np.cumsum(new) - 1]
+    return out
+
+
+def contested(key: np.ndarray, content: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which runs share their key with a run of other bytes, in a group of more than one document."""
+    order = np.argsort(key, kind="stable")
+    new = np.r_[True, key[order][1:] != key[order][:-1]][:len(order)]
+    out = np.zeros(len(order), dtype=bool)
+    if len(order):
+        starts = np.flatnonzero(new)
+        differ = [np.minimum.reduceat(x[order], starts) != np.maximum.reduceat(x[order], starts) for x in (content, doc)]
+        out[order] = (differ[0] & differ[1])[np.cumsum(new) - 1]
+    return out
+
+
+def open_windows(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
+    """For each run, the first and the end of those windows that another document may share."""
+    lefts, windows = runs["lefts"].astype(np.int64), runs["windows"].astype(np.int64)
+    sides = []
+    for name, some in (("left", lefts > 0), ("right", lefts < windows)):
+        side = np.zeros(len(lefts), dtype=bool)
+        side[some] = contested(runs[name][some], runs["content"][some], runs["doc"][some])
+        sides.append(side)
+    return np.where(sides[0], 0, lefts), np.where(sides[1], windows, lefts)
 
 
 def packed(runs: Runs, buckets: int, turn: int) -> pa.RecordBatch:
     """The runs of one batch of text in one row for each bucket.  Runs that are settled here
     need no bucket; all of them go to one, another for each batch."""
-    covered, _ = settle(runs)
-    bucket = (tx.mix(runs["anchor"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    covered = repeated(runs["content"], runs["doc"])
+    bucket = (runs["place"] % np.uint64(buckets)).astype(np.int64)
     bucket[covered] = buckets + turn % buckets
     order = np.argsort(bucket, kind="stable")
     names, starts = np.unique(bucket[order], return_index=True)
@@ -111,11 +130,15 @@ def settle_bucket(rows: pa.Table) -> pa.Table:
     as pairs of first window and number of windows."""
     known, unknown = (rows.filter(rows.column("settled") if which else pc.invert(rows.column("settled"))) for which in (True, False))
     runs = {name: unpacked(unknown.column(name), kind) for name, kind in RUN.items()}
-    covered, still_open = settle(runs)
-    before = {name: unpacked(known.column(name), RUN[name]) for name in ("doc", "text_key", "start", "windows")}
-    kept = covered | still_open
-    runs = {name: np.r_[before[name], runs[name][kept]] for name in before}
-    covered = np.r_[np.ones(len(before["doc"]), dtype=bool), covered[kept]]
+    covered = repeated(runs["content"], runs["doc"])
+    names = ["doc", "text_key", "start", "windows"]
+    rest = {name: values[~covered] for name, values in runs.items()}
+    first, end = open_windows(rest)
+    rest |= {"start": rest["start"] + first, "windows": end - first}
+    groups = [{name: unpacked(known.column(name), RUN[name]) for name in names}, {name: runs[name][covered] for name in names},
+              {name: rest[name][end > first] for name in names}]
+    runs = {name: np.concatenate([g[name] for g in groups]) for name in names}
+    covered = np.arange(len(runs["doc"])) < len(groups[0]["doc"]) + len(groups[1]["doc"])
     order = np.lexsort((covered, runs["text_key"], runs["doc"]))
     doc, text_key, covered = runs["doc"][order], runs["text_key"][order], covered[order]
     pairs = np.stack([runs["start"][order], runs["windows"][order]], axis=1).astype(np.uint32)
@@ -156,6 +179,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     empty.  Rows without ``doc_id`` come after all others, and are not compared with each
     other; neither are rows that repeat an id.  An empty table gives an empty result.
 
+    ``length`` exceeds ``anchor`` by at most 254.
+
     Returns ``doc_id, n_bytes, removed, kept``: the length of the text, the removed spans
     as ``start, end, start, end, ...``, and the bytes that stay, which a cut within a
     character can make invalid as text.
@@ -169,8 +194,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
         first, last, at = anchored_runs(data, bounds, length, anchor)
         row = np.searchsorted(bounds, first, "right") - 1
         hashes = tx.span_hasher(data)
-        return {"anchor": hashes(at, at + anchor) >> np.uint64(32), "content": hashes(first, last + length), "doc": numbers(batch, "doc")[row],
-                "text_key": numbers(batch, "text_key")[row], "start": first - bounds[row], "windows": last - first + 1}
+        middle = at - (length - anchor) // 2  # left windows start here or before
+        left, right = hashes(np.maximum(middle, 0), at + anchor), hashes(at, np.minimum(middle + 1 + length, len(data)))
+        return {"place": hashes(at, at + anchor), "left": left >> np.uint64(32), "right": right >> np.uint64(32), "content": hashes(first, last + length),
+                "doc": numbers(batch, "doc")[row], "text_key": numbers(batch, "text_key")[row], "start": first - bounds[row],
+                "lefts": np.clip(middle - first + 1, 0, last - first + 1), "windows": last - first + 1}
 
     def by_window(batch: pa.RecordBatch) -> Runs:
         data, bounds = tx.raw(batch.column("text"))
@@ -178,8 +206,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
         row = np.repeat(row, windows)
         start = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(len(row))
         content = tx.span_hasher(data)(start, start + length)
-        return {"anchor": content >> np.uint64(32), "content": content, "doc": numbers(batch, "doc")[row],
-                "text_key": numbers(batch, "text_key")[row], "start": start - bounds[row], "windows": np.ones(len(row), np.uint32)}
+        none, one = np.zeros(len(row), np.uint8), np.ones(len(row), np.uint8)
+        return {"place": content, "left": none, "right": none, "content": content, "doc": numbers(batch, "doc")[row],
+                "text_key": numbers(batch, "text_key")[row], "start": start - bounds[row], "lefts": none, "windows": one}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches):
