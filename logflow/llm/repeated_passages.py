@@ -42,6 +42,9 @@ LAST = (1 << 63) - 1
 #: its document, its first window, and how many windows are left ones and how many there are.
 RUN = {"left": np.uint32, "right": np.uint32, "content": np.uint64, "doc": np.int64, "text_key": np.int64, "start": np.uint32, "lefts": np.uint8, "windows": np.uint8}
 RUNS_SCHEMA = "bucket int, settled boolean, " + ", ".join(f"{name} binary" for name in RUN)
+#: What becomes of a run: covered, or open.
+FATE = {name: RUN[name] for name in ("doc", "text_key", "start", "windows")} | {"covered": np.bool_}
+FATES_SCHEMA = "bundle int, " + ", ".join(f"{name} binary" for name in FATE)
 SPANS_SCHEMA = "doc long, text_key long, covered binary, open binary"
 Runs = dict[str, np.ndarray]
 
@@ -107,13 +110,18 @@ def packed(runs: Runs, buckets: int, turn: int) -> pa.RecordBatch:
     covered = repeated(runs["content"], runs["doc"])
     bucket = (runs["place"] % np.uint64(buckets)).astype(np.int64)
     bucket[covered] = buckets + turn % buckets
-    order = np.argsort(bucket, kind="stable")
-    names, starts = np.unique(bucket[order], return_index=True)
-    ends = np.r_[starts[1:], len(order)][:len(starts)]
-    columns = [packed_column(runs[name][order].astype(kind), starts, ends) for name, kind in RUN.items()]
+    names, columns = packed_columns(runs, RUN, bucket)
     return pa.RecordBatch.from_arrays([pa.array(names % buckets, pa.int32()), pa.array(names >= buckets), *columns], ["bucket", "settled", *RUN])
 
 
+def packed_columns(values: Runs, kinds: dict[str, type], group: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The groups in rising order, and for each column the values of each group as one binary value."""
+    order = np.argsort(group, kind="stable")
+    names, starts = np.unique(group[order], return_index=True)
+    ends = np.r_[starts[1:], len(order)][:len(starts)]
+    return names, [packed_column(values[name][order].astype(kind), starts, ends) for name, kind in kinds.items()]
+
+
 def packed_column(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Neighbouring slices of an array as binary values."""
     offsets = (np.r_[starts, ends[-1:]] if len(starts) else np.zeros(1)).astype(np.int64) * values.itemsize
@@ -125,9 +133,8 @@ def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(v for v in column.to_pylist() if v), dtype=kind)
 
 
-def settle_bucket(rows: pa.Table) -> pa.Table:
-    """For each document with runs in a bucket, those that are covered and those left open,
-    as pairs of first window and number of windows."""
+def settle_bucket(rows: pa.Table, bundles: int) -> pa.Table:
+    """The runs of a bucket that are covered or left open, in one row for each bundle of documents."""
     known, unknown = (rows.filter(rows.column("settled") if which else pc.invert(rows.column("settled"))) for which in (True, False))
     runs = {name: unpacked(unknown.column(name), kind) for name, kind in RUN.items()}
     covered = repeated(runs["content"], runs["doc"])
@@ -138,7 +145,16 @@ def settle_bucket(rows: pa.Table) -> pa.Table:
     groups = [{name: unpacked(known.column(name), RUN[name]) for name in names}, {name: runs[name][covered] for name in names},
               {name: rest[name][end > first] for name in names}]
     runs = {name: np.concatenate([g[name] for g in groups]) for name in names}
-    covered = np.arange(len(runs["doc"])) < len(groups[0]["doc"]) + len(groups[1]["doc"])
+    runs["covered"] = np.arange(len(runs["doc"])) < len(groups[0]["doc"]) + len(groups[1]["doc"])
+    names, columns = packed_columns(runs, FATE, (tx.mix(runs["text_key"].view(np.uint64)) % np.uint64(bundles)).astype(np.int64))
+    return pa.table([pa.array(names, pa.int32()), *columns], ["bundle", *FATE])
+
+
+def spans_by_document(rows: pa.Table) -> pa.Table:
+    """A row for the covered and a row for the open runs of each document in a bundle, as pairs
+    of first window and number of windows."""
+    runs = {name: unpacked(rows.column(name), kind) for name, kind in FATE.items()}
+    covered = runs["covered"]
     order = np.lexsort((covered, runs["text_key"], runs["doc"]))
     doc, text_key, covered = runs["doc"][order], runs["text_key"][order], covered[order]
     pairs = np.stack([runs["start"][order], runs["windows"][order]], axis=1).astype(np.uint32)
@@ -150,12 +166,17 @@ def settle_bucket(rows: pa.Table) -> pa.Table:
 
 
 def settled(texts: DataFrame, find: Callable[[pa.RecordBatch], Runs], buckets: int) -> DataFrame:
-    """Let the runs that ``find`` takes from slices of ``texts`` meet by anchor."""
+    """Let the runs that ``find`` takes from slices of ``texts`` meet by anchor, and gather by
+    document what becomes of them."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, batch in enumerate(tx.slices(batches)):
             yield packed(find(batch), buckets, turn + batch.num_rows)
 
-    return texts.mapInArrow(send, RUNS_SCHEMA).groupBy("bucket").applyInArrow(settle_bucket, SPANS_SCHEMA)
+    def settle(rows: pa.Table) -> pa.Table:
+        return settle_bucket(rows, buckets)
+
+    fates = texts.mapInArrow(send, RUNS_SCHEMA).groupBy("bucket").applyInArrow(settle, FATES_SCHEMA)
+    return fates.groupBy("bundle").applyInArrow(spans_by_document, SPANS_SCHEMA)
 
 
 def numbers(batch: pa.RecordBatch, name: str) -> np.ndarray:
@@ -229,7 +250,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
 
     runs = stored(settled(texts, by_anchor, buckets), "passage-runs")
     row_key = ["doc", "text_key"]
-    open_runs = runs.groupBy(row_key).agg(F.collect_list("open").alias("spans")).where(F.size("spans") > 0)
+    open_runs = runs.where("open is not null").select(*row_key, F.array("open").alias("spans"))
     windows = settled(texts.join(open_runs, row_key), by_window, buckets)
     covered = runs.unionByName(windows).groupBy(row_key).agg(F.collect_list("covered").alias("spans")).where(F.size("spans") > 0)
     return texts.join(covered, row_key, "left").mapInArrow(cut, "doc_id long, n_bytes long, removed array<long>, kept binary")
