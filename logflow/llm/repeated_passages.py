@@ -34,13 +34,13 @@ from logflow.llm.storage import stored
 
 LENGTH, ANCHOR = 50, 20
 #: Bytes of text whose records make up one bucket.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
 #: The place of rows without an id, after all others.
 LAST = (1 << 63) - 1
 
 #: A run of windows: hashes of what its left windows, its right windows and all of them cover,
 #: its document, its first window, and how many windows are left ones and how many there are.
-RUN = {"left": np.uint32, "right": np.uint32, "content": np.uint64, "doc": np.int64, "text_key": np.int64, "start": np.uint32, "lefts": np.uint8, "windows": np.uint8}
+RUN = {"left": np.uint32, "right": np.uint32, "content": np.uint64, "doc": np.int64, "text_key": np.int32, "start": np.uint32, "lefts": np.uint8, "windows": np.uint8}
 RUNS_SCHEMA = "bucket int, settled boolean, " + ", ".join(f"{name} binary" for name in RUN)
 #: What becomes of a run: covered, or open.
 FATE = {name: RUN[name] for name in ("doc", "text_key", "start", "windows")} | {"covered": np.bool_}
@@ -146,7 +146,7 @@ def settle_bucket(rows: pa.Table, bundles: int) -> pa.Table:
               {name: rest[name][end > first] for name in names}]
     runs = {name: np.concatenate([g[name] for g in groups]) for name in names}
     runs["covered"] = np.arange(len(runs["doc"])) < len(groups[0]["doc"]) + len(groups[1]["doc"])
-    names, columns = packed_columns(runs, FATE, (tx.mix(runs["text_key"].view(np.uint64)) % np.uint64(bundles)).astype(np.int64))
+    names, columns = packed_columns(runs, FATE, (tx.mix(runs["text_key"].astype(np.uint64)) % np.uint64(bundles)).astype(np.int64))
     return pa.table([pa.array(names, pa.int32()), *columns], ["bundle", *FATE])
 
 
@@ -161,7 +161,7 @@ def spans_by_document(rows: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (text_key[1:] != text_key[:-1]) | (covered[1:] != covered[:-1])][:len(doc)])
     spans = packed_column(pairs.reshape(-1).view(np.uint64), starts, np.r_[starts[1:], len(doc)][:len(starts)])
     done, none = pa.array(covered[starts]), pa.scalar(None, pa.binary())
-    return pa.table([pa.array(doc[starts]), pa.array(text_key[starts]), pc.if_else(done, spans, none), pc.if_else(done, none, spans)],
+    return pa.table([pa.array(doc[starts]), pa.array(text_key[starts].astype(np.int64)), pc.if_else(done, spans, none), pc.if_else(done, none, spans)],
                     ["doc", "text_key", "covered", "open"])
 
 
@@ -207,7 +207,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     character can make invalid as text.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.xxhash64("text").alias("text_key"))
+    texts = texts.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.hash("text").cast("long").alias("text_key"))  # tells rows of one id apart
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // bucket_bytes
 
     def by_anchor(batch: pa.RecordBatch) -> Runs:
