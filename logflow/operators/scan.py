@@ -40,7 +40,7 @@ def millis_chunk(ms_col: str, millis: int = 3_600_000) -> Column:
 
 def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                       value_col: str, out_col: str, chunk: Column, how: str = "max",
-                      layout_cols: Sequence[str] | None = None) -> DataFrame:
+                      layout_cols: Sequence[str] | None = None, final_col: str | None = None) -> DataFrame:
     """Add ``out_col``: the running ``max`` or ``sum`` of ``value_col`` over the rows
     of each group up to and including the current one, ordered by ``order_cols``.
 
@@ -52,6 +52,8 @@ def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     chunks is then joined back on exactly ``(*layout_cols, "_chunk")`` -- the
     remaining group columns travel inside a map -- so the big side keeps its
     partitioning and is not shuffled again.
+
+    ``final_col`` names a column for the aggregate over the whole group.
     """
     if how not in ("max", "sum"):
         raise ValueError(f"unsupported running aggregate {how!r}")
@@ -60,9 +62,15 @@ def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     layout = list(layout_cols) if layout_cols is not None else group_cols
     extra = [c for c in group_cols if c not in layout]
     chunked = df.withColumn(CHUNK, chunk)
-    totals = chunked.groupBy(*group_cols, CHUNK).agg(agg(value_col).alias("_chunk_total"))
+    # Counting the rows keeps a ``distinct`` below this total, which a maximum alone would not
+    # need; both uses of the input then share one plan and one exchange.
+    totals = (chunked.groupBy(*group_cols, CHUNK).agg(agg(value_col).alias("_chunk_total"), F.count(F.lit(1)).alias("_rows"))
+              .where(F.col("_rows") > 0))
     earlier = Window.partitionBy(*group_cols).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*group_cols, CHUNK, agg("_chunk_total").over(earlier).alias("_carry"))
+    whole = Window.partitionBy(*group_cols)
+    carry = totals.select(*group_cols, CHUNK, F.struct(
+        agg("_chunk_total").over(earlier).alias("before"),
+        *([agg("_chunk_total").over(whole).alias("final")] if final_col else [])).alias("_carry"))
     if extra:
         member = F.struct(*[F.col(c) for c in extra])
         carry = (carry.groupBy(*layout, CHUNK)
@@ -75,7 +83,10 @@ def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = agg(F.col(value_col)).over(inside)
     if how == "max":
-        combined = F.greatest(running, F.col("_carry"))
+        combined = F.greatest(running, F.col("_carry.before"))
     else:
-        combined = running + F.coalesce(F.col("_carry"), F.lit(0))
-    return joined.withColumn(out_col, combined).drop("_carry")
+        combined = running + F.coalesce(F.col("_carry.before"), F.lit(0))
+    out = joined.withColumn(out_col, combined)
+    if final_col:
+        out = out.withColumn(final_col, F.col("_carry.final"))
+    return out.drop("_carry")

@@ -29,38 +29,29 @@ def by_log_chunk(log: DataFrame, chunk_size: int = 1 << 17, order_col: str = "of
     payload is decoded in parallel, and the per-chunk scans of
     :func:`with_stream_time` need no further exchange of the records.
     """
-    return (log.withColumn(CHUNK, offset_chunk(order_col, chunk_size))
-            .repartition("partition", CHUNK))
+    # Keys known to be set give both uses of the exchange in a scan the same plan, so it runs once.
+    chunked = log.withColumn(CHUNK, offset_chunk(order_col, chunk_size))
+    return chunked.where(F.col("partition").isNotNull() & F.col(CHUNK).isNotNull()).repartition("partition", CHUNK)
 
 
 def with_stream_time(records: DataFrame, group_cols: Sequence[str], time_col: str,
-                     order_col: str = "offset", out_col: str = STREAM_TIME) -> DataFrame:
-    """Add the running maximum of ``time_col`` per group in ``order_col`` order.
+                     order_col: str = "offset", out_col: str = STREAM_TIME, final_col: str | None = None) -> DataFrame:
+    """Add the running maximum of ``time_col`` per group in ``order_col`` order, and
+    the group's largest ``time_col`` as ``final_col`` if that is given.
 
     ``records`` comes from :func:`by_log_chunk` (its ``_chunk`` column is used
     and kept) and ``group_cols`` starts with the log ``partition``.  Copies of a
     record share its offset and time, so they do not move stream time.
     """
     return running_aggregate(records, group_cols, [order_col], time_col, out_col,
-                             F.col(CHUNK), "max", layout_cols=["partition"])
+                             F.col(CHUNK), "max", layout_cols=["partition"], final_col=final_col)
 
 
 def drop_copies(records: DataFrame) -> DataFrame:
     """Keep one row per ``(partition, offset)`` of records laid out by
-    :func:`by_log_chunk`; grouping by ``(partition, _chunk, offset)`` needs no
-    exchange there."""
-    return records.dropDuplicates(["partition", CHUNK, "offset"])
-
-
-def with_final_stream_time(records: DataFrame, group_cols: Sequence[str], time_col: str,
-                           out_col: str = FINAL_STREAM_TIME) -> DataFrame:
-    """Add the largest ``time_col`` of each group.
-
-    The per-group table has one row per log partition (and branch), a number
-    fixed by the log's configuration, so it is broadcast.
-    """
-    finals = records.groupBy(*group_cols).agg(F.max(time_col).alias(out_col))
-    return records.join(F.broadcast(finals), list(group_cols), "inner")
+    :func:`by_log_chunk`, which needs no exchange there.  Copies agree in every
+    column, so whole rows are compared, which Spark does by hashing."""
+    return records.distinct()
 
 
 def tumbling(time_col: str, size: str) -> Column:

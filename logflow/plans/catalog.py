@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import alphabet, greetings, orders, stores, words
+from . import alphabet, greetings, orders, reports, stores, words
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -31,6 +31,13 @@ JOBS: dict[str, Job] = {
     "store_order_count_with_store": orders.store_order_count_with_store,
     "store_revenue_with_store": orders.store_revenue_with_store,
     "order_asof_store": orders.order_asof_store,
+    # reports
+    "store_revenue_reconciliation": reports.store_revenue_reconciliation,
+    "order_lateness_by_grace": reports.order_lateness_by_grace,
+    "orders_deduplicated": reports.orders_deduplicated,
+    "item_sales_by_state_day": reports.item_sales_by_state_day,
+    "item_pairs_bought_together": reports.item_pairs_bought_together,
+    "log_intake_audit": reports.log_intake_audit,
     # stores changelog
     "store_log_decode": stores.store_log_decode,
     "store_log_rejects": stores.store_log_rejects,

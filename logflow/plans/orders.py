@@ -264,9 +264,11 @@ def append_log(df: DataFrame, target_dir: str) -> None:
     df.write.mode("append").parquet(target_dir)
 
 
-def _located(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = order_log_decode(spark, data_dir)
-    return orders.where(F.col("location_id").isNotNull())
+def _located(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """These columns of the valid orders with a store, copies removed.  Orders are decoded
+    where the log is read, so that no payload crosses the network."""
+    orders = valid_orders(read_log(spark, data_dir, ORDER_LOG)).where(F.col("location_id").isNotNull())
+    return orders.select("partition", "offset", "order_type", "location_id", *columns).distinct()
 
 
 def store_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +279,7 @@ def store_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and exact revenue per order type and store over the whole log."""
-    return (_located(spark, data_dir).groupBy("order_type", "location_id")
+    return (_located(spark, data_dir, "final_amount").groupBy("order_type", "location_id")
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.sum("final_amount").cast(REVENUE).alias("revenue")))
 
@@ -343,7 +345,9 @@ def closed_window_counts(windowed: DataFrame) -> DataFrame:
     counted = windowed.where(counted_in(F.col("window.end"), F.col("stream_time")))
     counts = (counted.groupBy("order_type", "location_id", "window")
               .agg(F.count(F.lit(1)).alias("order_count"), F.max("event_time").alias("_last")))
-    type_time = counts.groupBy("order_type").agg(F.max("_last").alias("_type_time"))
+    # The sum keeps the counts in this branch's plan, which makes it the same as the other's.
+    type_time = (counts.groupBy("order_type").agg(F.max("_last").alias("_type_time"), F.sum("order_count").alias("_orders"))
+                 .where(F.col("_orders") > 0).drop("_orders"))
     # One row per order type: a fixed, tiny table.
     return (counts.join(F.broadcast(type_time), "order_type")
             .where(F.col("window.end") <= F.col("_type_time"))
@@ -404,6 +408,6 @@ def store_windowed_revenue(spark: SparkSession, data_dir: str, chunk_size: int =
 def order_asof_store(spark: SparkSession, data_dir: str,
                      bucket_seconds: int = ASOF_BUCKET_SECONDS) -> DataFrame:
     """Every located valid order with the store record current at its event time."""
-    orders = _located(spark, data_dir).select(
+    orders = _located(spark, data_dir, "order_id", "final_amount", "event_time").select(
         "partition", "offset", "order_id", "location_id", "order_type", "final_amount", "event_time")
     return with_store_asof(orders, read_log(spark, data_dir, STORE_LOG), "event_time", bucket_seconds)

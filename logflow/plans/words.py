@@ -17,7 +17,7 @@ from ..functions.timefmt import DISPLAY_ZONE, instant_to_local
 from ..operators.scan import CHUNK, offset_chunk
 from ..operators.tables import latest_per_key
 from ..operators.windows import (since_epoch, by_log_chunk, counted_in, drop_copies, hopping, sliding_counts,
-                                 tumbling, with_final_stream_time, with_stream_time)
+                                 tumbling, with_stream_time, FINAL_STREAM_TIME)
 from ..sources.logs import WORD_LOG, distinct_records, keyed_values, read_log
 
 #: Table values this short (UTF-16 units) delete the key.
@@ -83,7 +83,8 @@ def words_table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of word records per key."""
-    return _words(spark, data_dir).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
+    records = keyed_values(_log(spark, data_dir)).select("key", "partition", "offset").distinct()
+    return records.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
 def concat_in_order(words: DataFrame, chunk_size: int = 1 << 16) -> DataFrame:
@@ -142,11 +143,12 @@ def word_distinct_count_approx(spark: SparkSession, data_dir: str, rsd: float =
     return words.groupBy("key").agg(F.approx_count_distinct("value", rsd).cast("long").alias("distinct_words"))
 
 
-def words_with_stream_time(spark: SparkSession, data_dir: str, chunk_size: int = 1 << 17) -> DataFrame:
-    """Distinct word records with their partition's stream time and final stream time."""
-    laid = by_log_chunk(keyed_values(_log(spark, data_dir)), chunk_size)
-    scanned = with_stream_time(drop_copies(laid), ["partition"], "timestamp").drop(CHUNK)
-    return with_final_stream_time(scanned, ["partition"], "timestamp")
+def words_with_stream_time(spark: SparkSession, data_dir: str, chunk_size: int = 1 << 17, *columns: str) -> DataFrame:
+    """Distinct word records with their partition's stream time and final stream time;
+    ``columns`` are kept besides key, time and position."""
+    words = keyed_values(_log(spark, data_dir)).select("key", "timestamp", "partition", "offset", *columns)
+    laid = by_log_chunk(words, chunk_size)
+    return with_stream_time(drop_copies(laid), ["partition"], "timestamp", final_col=FINAL_STREAM_TIME).drop(CHUNK)
 
 
 def _window_counts(records: DataFrame, window) -> DataFrame:
@@ -166,7 +168,7 @@ def word_tumbling_counts(spark: SparkSession, data_dir: str, chunk_size: int = 1
 
 def late_word_records(spark: SparkSession, data_dir: str, chunk_size: int = 1 << 17) -> DataFrame:
     """Word records that 5-second tumbling windows drop as late."""
-    w = words_with_stream_time(spark, data_dir, chunk_size).withColumn(
+    w = words_with_stream_time(spark, data_dir, chunk_size, "value").withColumn(
         "window", tumbling("timestamp", TUMBLING_SIZE))
     return (w.where(~counted_in(F.col("window.end"), F.col("stream_time")))
             .select("partition", "offset", "key", "value", "timestamp",
