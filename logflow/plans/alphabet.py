@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import ASOF_BUCKET_SECONDS, asof_join, interval_join
 from ..operators.tables import table_snapshot
-from ..sources.logs import ABBREVIATION_LOG, ALPHABET_LOG, distinct_records, keyed, read_log
+from ..sources.logs import ABBREVIATION_LOG, ALPHABET_LOG, distinct_records, keyed, keyed_values, read_log
 
 #: Largest time difference of an interval-join pair, both ends included.
 JOIN_WINDOW_MS = 5000
@@ -55,19 +55,22 @@ def abbreviation_global_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("key", "abbreviation", "description", "timestamp", "partition", "offset"))
 
 
-def abbreviation_interval_join(spark: SparkSession, data_dir: str,
-                               bound_ms: int = JOIN_WINDOW_MS) -> DataFrame:
-    """Abbreviation and description records of a code within ``bound_ms`` of each other."""
-    abbrev = _abbreviations(spark, data_dir).select(
-        "key", "abbreviation", F.col("timestamp").alias("abbreviation_ts"),
+def interval_pairs(abbreviations: DataFrame, descriptions: DataFrame, bound_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+    """Pairs of distinct keyed records with values, of one code and within ``bound_ms`` of each other."""
+    abbrev = abbreviations.select(
+        "key", F.col("value").alias("abbreviation"), F.col("timestamp").alias("abbreviation_ts"),
         F.col("partition").alias("abbreviation_partition"), F.col("offset").alias("abbreviation_offset"))
-    desc = (distinct_records(read_log(spark, data_dir, ALPHABET_LOG))
-            .where(F.col("key").isNotNull() & F.col("value").isNotNull())
-            .select(F.col("key").alias("_dkey"), F.col("value").alias("description"),
-                    F.col("timestamp").alias("description_ts"),
-                    F.col("partition").alias("description_partition"),
-                    F.col("offset").alias("description_offset")))
+    desc = descriptions.select(
+        F.col("key").alias("_dkey"), F.col("value").alias("description"), F.col("timestamp").alias("description_ts"),
+        F.col("partition").alias("description_partition"), F.col("offset").alias("description_offset"))
     pairs = interval_join(abbrev, desc, [("key", "_dkey")], "abbreviation_ts", "description_ts", bound_ms)
     return pairs.select("key", "abbreviation", "description", "abbreviation_ts", "description_ts",
                         "abbreviation_partition", "abbreviation_offset",
                         "description_partition", "description_offset")
+
+
+def abbreviation_interval_join(spark: SparkSession, data_dir: str,
+                               bound_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+    """Abbreviation and description records of a code within ``bound_ms`` of each other."""
+    logs = (keyed_values(read_log(spark, data_dir, name)).distinct() for name in (ABBREVIATION_LOG, ALPHABET_LOG))
+    return interval_pairs(*logs, bound_ms)

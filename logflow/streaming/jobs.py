@@ -20,11 +20,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import upper_full
+from ..operators.scan import time_chunk
 from ..plans import greetings as G
 from ..plans import orders as O
 from ..plans import stores as S
 from ..plans import words as W
-from ..plans.alphabet import JOIN_WINDOW_MS
+from ..plans.alphabet import JOIN_WINDOW_MS, interval_pairs
 from ..sources.logs import LOG_SCHEMA, keyed, keyed_values, read_log_stream
 from .runner import start
 from .tables import (read_append_table, read_upsert_table, upsert_rows, write_batch)
@@ -337,35 +338,38 @@ def read_alphabet_join(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_upsert_table(spark, out_dir, JOINED_TABLE, ["key"])
 
 
+SEEN_RECORDS = T.StructType([*LOG_SCHEMA.fields, T.StructField("side", T.StringType()), T.StructField("day", T.LongType())])
+
+
 def start_abbreviation_interval_join(spark: SparkSession, abbreviation_dir: str, alphabet_dir: str, out_dir: str,
                                      checkpoint_dir: str, bound_ms: int = JOIN_WINDOW_MS,
-                                     lateness: str = "10 seconds", max_files_per_trigger: int | None = None,
+                                     max_files_per_trigger: int | None = None,
                                      available_now: bool = True) -> StreamingQuery:
-    """Stream-stream interval join: same code, timestamps at most ``bound_ms``
-    apart.  Watermarks of ``lateness`` on both sides let Spark drop join state
-    once no partner can arrive; records later than that are not joined."""
-    def side(path: str) -> DataFrame:
-        s = keyed_values(read_log_stream(spark, path, max_files_per_trigger)).withWatermark("timestamp", lateness)
-        return s.dropDuplicates(["partition", "offset", "timestamp"])
-
-    a = side(abbreviation_dir).select(
-        F.col("key").alias("a_key"), F.col("value").alias("abbreviation"), F.col("timestamp").alias("abbreviation_ts"),
-        F.col("partition").alias("abbreviation_partition"), F.col("offset").alias("abbreviation_offset"))
-    d = side(alphabet_dir).select(
-        F.col("key").alias("d_key"), F.col("value").alias("description"), F.col("timestamp").alias("description_ts"),
-        F.col("partition").alias("description_partition"), F.col("offset").alias("description_offset"))
-    bound = F.expr(f"INTERVAL {int(bound_ms)} MILLISECONDS")
-    pairs = a.join(d, (F.col("a_key") == F.col("d_key"))
-                   & (F.col("description_ts") >= F.col("abbreviation_ts") - bound)
-                   & (F.col("description_ts") <= F.col("abbreviation_ts") + bound), "inner")
-    rows = pairs.select(F.col("a_key").alias("key"), "abbreviation", "description", "abbreviation_ts",
-                        "description_ts", "abbreviation_partition", "abbreviation_offset",
-                        "description_partition", "description_offset")
+    """Pairs of one code whose timestamps are at most ``bound_ms`` (up to a day) apart,
+    however late a record arrives.
+
+    Records are kept in ``out_dir/records`` by the day of their timestamp.  A batch
+    reads only the days next to those of its own records, joins its records with all of
+    them, and the earlier ones with its own.
+    """
+    a = keyed_values(read_log_stream(spark, abbreviation_dir, max_files_per_trigger)).withColumn("side", F.lit("a"))
+    d = keyed_values(read_log_stream(spark, alphabet_dir, max_files_per_trigger)).withColumn("side", F.lit("d"))
+    records = f"{out_dir}/records"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        arrived = batch.distinct().withColumn("day", time_chunk("timestamp", 86_400))
+        days = [r.day for r in arrived.select("day").distinct().collect()]  # as many as the batch spans
+        near = F.col("day").isin(sorted({day + k for day in days for k in (-1, 0, 1)}))
+        earlier = read_append_table(spark, records, SEEN_RECORDS, batch_id).where(near)
+        fresh = arrived.join(earlier.select("side", "partition", "offset", "day"), ["side", "partition", "offset", "day"], "left_anti")
+        write_batch(fresh, records, batch_id, ["day"])
+        seen = read_append_table(spark, records, SEEN_RECORDS, batch_id + 1).where(near)
+        new, old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+        left, right = seen.where(F.col("side") == "a"), seen.where(F.col("side") == "d")
+        pairs = interval_pairs(left.where(new), right, bound_ms).unionByName(interval_pairs(left.where(old), right.where(new), bound_ms))
+        write_batch(pairs, f"{out_dir}/pairs", batch_id)
 
-    return start(rows, on_batch, checkpoint_dir, "abbreviation_interval_join", available_now=available_now)
+    return start(a.unionByName(d), on_batch, checkpoint_dir, "abbreviation_interval_join", available_now=available_now)
 
 
 INTERVAL_PAIRS = T.StructType([
@@ -377,4 +381,4 @@ INTERVAL_PAIRS = T.StructType([
 
 
 def read_interval_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_append_table(spark, out_dir, INTERVAL_PAIRS).drop("batch_id")
+    return read_append_table(spark, f"{out_dir}/pairs", INTERVAL_PAIRS).drop("batch_id")

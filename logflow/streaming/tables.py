@@ -23,9 +23,9 @@ BATCH_COL = "batch_id"
 DELETED = "_deleted"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write (or rewrite, on replay) one batch folder of a table."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
 
 
 def _completed_batches(spark: SparkSession, root: str) -> list[str]:

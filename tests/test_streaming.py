@@ -76,6 +76,23 @@ def test_asof_stream_revises_for_late_versions(spark, tmp_path):
     assert len(got) == 3
 
 
+def test_interval_join_stream_keeps_late_pairs(spark, tmp_path):
+    """Descriptions that arrive days of event time later still find their abbreviations, once."""
+    day = 86_400
+    abbr = [("A", "x", 10), ("A", "y", day + 2), ("B", "z", 9 * day), ("A", "x", 10, 0, 0)]
+    desc = [("B", "b", 9 * day + 5), ("A", "first", 14), ("A", "second", day - 3), ("A", "far", day + 8), ("A", "first", 14, 0, 1)]
+    batch_dir = write_logs(spark, tmp_path / "batch", {"alphabet_log": desc, "abbreviation_log": abbr})
+    a_src, d_src, out, ckpt = (str(tmp_path / p) for p in ("a", "d", "out", "ckpt"))
+    feed(spark, abbr, a_src, 0, 3)
+    feed(spark, desc, d_src, 0, 1)
+    run_until_done(jobs.start_abbreviation_interval_join(spark, a_src, d_src, out, ckpt))
+    feed(spark, abbr, a_src, 3, 4)
+    feed(spark, desc, d_src, 1, 5, step=2)
+    run_until_done(jobs.start_abbreviation_interval_join(spark, a_src, d_src, out, ckpt, max_files_per_trigger=1))
+    got = spark_rows(jobs.read_interval_pairs(spark, out))
+    assert got == spark_rows(alphabet.abbreviation_interval_join(spark, batch_dir)) and len(got) == 3
+
+
 def test_greetings_stream_budget_survives_restart(spark, tmp_path):
     # Broken payloads, made up for the test.
     rows = [("k", '{"message":"hi"}', 1), ("k", "{", 2), ("k", '{"message":"ok"}', 3), ("k", "[", 4),
