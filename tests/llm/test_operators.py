@@ -208,6 +208,22 @@ def test_licence_notices(spark, docs, nothing):
     assert licences.licence_notices(docs).count() == licences.licence_notices(nothing).count() == 0
 
 
+def test_wrapped_licence_notices_and_titles(spark):
+    texts = {
+        1: "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:\n#\n# 1. ...",
+        2: "The MIT License (MIT)\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        3: " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.",
+        4: "Released under the MIT License.\nLicensed under CC BY 4.0.\nReleased under the BSD License.",
+        5: "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License",
+        6: "\n".join("Permission is hereby granted, free of charge, to any person obtaining a copy of this software".split()) + "\nand associated documentation files",
+        7: "BSD 3-Clause License", 8: "He asked whether the MIT license (MIT) was the right one for the truck."}
+    rows = licences.licence_notices(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.family) for r in rows) == [
+        (1, "BSD"), (2, "MIT"), (2, "MIT"), (3, "GPL"), (4, "BSD"), (4, "CC-BY"), (4, "MIT"), (5, "CC-BY-NC"), (6, "MIT"), (7, "BSD")]
+    assert {r.paragraph for r in rows if r.doc_id == 2} == {0, 2} and {r.paragraph for r in rows if r.doc_id == 4} == {0, 1, 2}
+
+
 def bytes_left(texts: dict, length: int) -> dict:
     """What stays of each text, by a table of the first document of every string."""
     raw = {i: (t or "").encode() for i, t in texts.items()}
