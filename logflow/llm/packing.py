@@ -11,6 +11,7 @@ no sequence needs padding.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 END_OF_TEXT = "<|endoftext|>"
 #: Tokens that one group holds before it is packed; bounds a task's memory.
 GROUP_TOKENS = 2_000_000
+#: Memory for remembered pieces of text in one task, and what a piece takes beside its text and ids.
+REMEMBERED_BYTES, PIECE_BYTES = 96 << 20, 180
 
 
 class TokenIds:
@@ -36,7 +39,7 @@ class TokenIds:
     there, and each different piece is encoded once and remembered.
     """
 
-    def __init__(self, ranks_file: bytes, remembered: int = 1_500_000):
+    def __init__(self, ranks_file: bytes, remembered: int = REMEMBERED_BYTES):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks_file.splitlines())}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens={END_OF_TEXT: len(ranks)})
@@ -44,8 +47,8 @@ class TokenIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.starts, self.ids = [0], []
+        self.places: dict[bytes, int] = {}
+        self.starts, self.ids, self.held = array("q", [0]), array("I"), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in turn, and where each text's ids start, with the end at last."""
@@ -63,13 +66,13 @@ class TokenIds:
         ends = np.append(starts[1:], len(data))
         _, first, piece = np.unique(tx.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         place = self._places(data, starts[first], ends[first])
-        offsets, ids = np.asarray(self.starts), np.asarray(self.ids, dtype=np.uint32)
+        offsets, ids = np.frombuffer(self.starts, np.int64), np.frombuffer(self.ids, np.uint32)
         at, length = offsets[place][piece], np.diff(offsets)[place][piece]
         total = np.concatenate(([0], np.cumsum(length)))
         return ids[np.repeat(at - total[:-1], length) + np.arange(total[-1])], total[np.searchsorted(starts, bounds)]
 
     def _places(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        if len(self.places) > self.remembered:
+        if self.held > self.remembered:
             self._forget()
         raw, out = data.tobytes(), []
         for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
@@ -77,8 +80,10 @@ class TokenIds:
             place = self.places.get(word)
             if place is None:
                 place = self.places[word] = len(self.places)
-                self.ids += self.encoding.encode(word.decode(), allowed_special="all")
+                found = self.encoding.encode(word.decode(), allowed_special="all")
+                self.ids.extend(found)
                 self.starts.append(len(self.ids))
+                self.held += PIECE_BYTES + len(word) + 4 * len(found)
             out.append(place)
         return np.asarray(out, dtype=np.int64)
 

@@ -51,7 +51,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has at most ``limit`` bytes of text, or one row.
     A null text becomes an empty one."""
     for batch in batches:
