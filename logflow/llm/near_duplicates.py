@@ -2,11 +2,12 @@
 
 Documents and shingles form a sparse incidence matrix whose product with its own
 transpose counts the shingles that two documents share.  The product is taken in
-two blocks of columns.  If two sets reach the similarity bound, they meet in the
-first few columns of each, so the first block, a fifth of all entries, finds every
-possible pair; columns of common shingles come last, which keeps this block sparse.
-The other columns are multiplied only for pairs whose sizes, and a bound on how far
-their sets differ, allow a link.
+two blocks of columns, with each document's common shingles last.  The first block
+adds up, for each pair, the columns it shares.  Of two sets that reach the similarity
+bound, the smaller has one of these among its first ninth and the larger among its first
+fifth, so passages that stand in many documents seldom pair anything.  A pair goes on to the
+other columns only if its count so far, the columns that are left and the sizes of
+both sets allow a link.
 
 Equal sets are one row of the matrix.  Within a column of the first block, rows are
 first paired with a single leader; only rows that are then still in different
@@ -83,8 +84,14 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return np.minimum(total, 65_535).astype(np.uint16)
 
 
+def offered(n: Column, percent: int) -> Column:
+    """How many of its first columns a set of ``n`` offers to sets that are not smaller."""
+    return n - F.ceil(n * (2 * percent) / (100 + percent)) + 1
+
+
 def first_columns(docs: DataFrame, percent: int) -> DataFrame:
-    """``gram, key, n``: the entries of each set in the first block of columns."""
+    """``gram, key, n, place``: the entries of each set in the first block of columns,
+    with their place in the set's order, from 1."""
     counts = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))  # two bytes for each slot
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +106,30 @@ def first_columns(docs: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([*grams, np.zeros(0, np.uint64)]).view(np.int64)),
                 pa.array(np.repeat(np.array(list(sets), dtype=np.int64), size)),
-                pa.array(np.repeat(np.array([len(s) for s in sets.values()], dtype=np.int32), size))], ["gram", "key", "n"])
+                pa.array(np.repeat(np.array([len(s) for s in sets.values()], dtype=np.int32), size)),
+                pa.array(np.concatenate([np.zeros(0, np.int64), *(np.arange(1, k + 1) for k in size)]).astype(np.int32))], ["gram", "key", "n", "place"])
+
+    return docs.select("text").mapInArrow(entries, "gram long, key long, n int, place int")
+
 
-    return docs.select("text").mapInArrow(entries, "gram long, key long, n int")
+def shared_columns(members: DataFrame, others: DataFrame, percent: int, meets: str = "true") -> DataFrame:
+    """The columns that a set shares with one of ``others`` in another component, where ``a``, the
+    smaller set, offers them and the sizes allow a link; ``b`` is the larger set."""
+    smaller = F.struct("n", "key") < F.struct("other_n", "other")
+    one, two = F.struct("key", "n", "place"), F.struct(F.col("other").alias("key"), F.col("other_n").alias("n"), F.col("other_place").alias("place"))
+    met = members.join(others, "gram").where((F.col("component") != F.col("other_component")) & F.expr(meets))
+    met = met.select(F.when(smaller, one).otherwise(two).alias("x"), F.when(smaller, two).otherwise(one).alias("y"))
+    return (met.where((F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("x.place") <= offered(F.col("x.n"), percent)))
+            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.n").alias("a_n"), F.col("y.n").alias("b_n"),
+                    F.col("x.place").alias("a_place"), F.col("y.place").alias("b_place")))
 
 
-def _fits(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of these sizes can reach the bound at all."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def still_possible(columns: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose columns, all those of the first block added up, and what is left of both sets reach the bound."""
+    counts = columns.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("a_n").alias("a_n"), F.first("b_n").alias("b_n"),
+                                           F.max("a_place").alias("a_place"), F.max("b_place").alias("b_place"))
+    most = F.col("shared") + F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
+    return counts.where(most * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent).select("a", "b")
 
 
 def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -176,20 +199,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int
     classes = stored(one.select("key", F.col("one.doc_id").alias("first_id"), "one.text_key", "one.n_shingles", "one.parity"), "shingle-classes")
 
     entries = first_columns(docs.where("doc_id is not null"), percent)
-    shared = entries.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("gram")
+    first = F.min(F.col("place") - offered(F.col("n"), percent))
+    shared = (entries.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high"), first.alias("first"))
+              .where("low <> high and first <= 0").select("gram"))
     members = stored(entries.join(shared, "gram").distinct(), "columns")
 
     links, members = None, members.withColumn("component", F.col("key"))
     for turn in range(leader_rounds + 1):
+        entry = F.struct(F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"), F.col("component").alias("other_component"))
         if turn < leader_rounds:
-            others = members.groupBy("gram").agg(F.min_by(F.struct("key", "n", "component"), F.xxhash64("key", F.lit(turn))).alias("other")).select("gram", "other.*")
+            others = members.groupBy("gram").agg(F.min_by(entry, F.xxhash64("key", F.lit(turn))).alias("other")).select("gram", "other.*")
+            pairs = shared_columns(members, others, percent).select("a", "b").distinct()
         else:
             sizes = members.groupBy("gram", "component").count()
             largest = sizes.groupBy("gram").agg(F.max_by("component", "count").alias("largest"))
-            others = members.join(largest, "gram").where("component <> largest").drop("largest")
-        others = others.select("gram", F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-        pairs = (members.join(others, "gram").where((F.col("component") != F.col("other_component")) & _fits(F.col("n"), F.col("other_n"), percent))
-                 .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
+            members = members.join(largest, "gram")
+            others = members.where("component <> largest").select("gram", entry.alias("other")).select("gram", "other.*")
+            # Two sets outside the largest component meet from both sides; one of them counts.
+            pairs = still_possible(shared_columns(members, others, percent, "component = largest or key < other"), percent)
         pairs = stored(possible(pairs, classes, percent), "near-pairs")
         sets = sets_of(docs, pairs.select(F.explode(F.array("a_text_key", "b_text_key"))).distinct())
         found = stored(linked(pairs, stored(sets, "shingle-sets"), percent), "near-links")

@@ -92,6 +92,33 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id for r in near_duplicates.one_of_each(docs).collect()} == set(name.values())
 
 
+def test_near_duplicates_of_sets_of_all_sizes(spark):
+    rng, texts = random.Random(3), {}
+    for i in range(150):
+        words = sentence(i % 12, rng.choice([6, 9, 14, 40, 80])).split()
+        for _ in range(rng.randrange(3)):
+            words.insert(rng.randrange(len(words)), rng.choice(WORDS))
+        texts[i] = " ".join(words[rng.randrange(3):])
+    sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for i, t in texts.items() for w in [lowered(t).split()]}
+    name = {i: i for i in texts}
+    for _ in range(8):
+        for a, b in itertools.combinations(texts, 2):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                name[a] = name[b] = min(name[a], name[b])
+    for rounds in (0, 2):
+        got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, texts), leader_rounds=rounds).collect()}
+        assert got == name
+
+
+def test_common_passages_pair_no_documents(spark):
+    passage = sentence(9, 90)
+    entries = near_duplicates.first_columns(table(spark, {i: passage + " " + sentence(100 + i, 12) for i in range(60)}), 80)
+    members = entries.withColumn("component", F.col("key"))
+    others = members.selectExpr("gram", "key as other", "n as other_n", "place as other_place", "component as other_component")
+    pairs = near_duplicates.still_possible(near_duplicates.shared_columns(members, others, 80, "key < other"), 80)
+    assert pairs.count() < 60
+
+
 def test_near_duplicates_of_odd_rows(docs, nothing):
     assert near_duplicates.near_duplicates(docs).count() == docs.count()
     assert near_duplicates.near_duplicates(nothing).count() == 0
