@@ -10,8 +10,9 @@ other columns only if its count so far, the columns that are left and the sizes
 both sets allow a link.
 
 Equal sets are one row of the matrix.  Within a column of the first block, rows are
-first paired with a single leader; only rows that are then still in different
-components are paired with each other.  A large group of near copies thus costs a few
+first paired with a single leader, the one with the fewest rarer shingles: edits are rare, so
+it stands closest to all others.  Only rows that are then still in different components are
+paired with each other.  A large group of near copies thus costs a few
 pairs for each member, and no link between components is lost.
 """
 
@@ -65,6 +66,11 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def few_tasks(df: DataFrame) -> DataFrame:
+    """``df`` in as many partitions as the cluster runs at once, for tasks that each return an array of fixed size."""
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def summed(df: DataFrame, column: str, add: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type, size: int) -> np.ndarray:
     """Combine the arrays in a binary column, one for each task, on the way to the driver."""
     arrays = df.rdd.map(lambda r: np.frombuffer(r[column], kind))
@@ -80,7 +86,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
             total += np.bincount(slots.astype(np.int64), minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["counts"])
 
-    total = summed(docs.select("text").mapInArrow(count, "counts binary"), "counts", np.add, np.float32, 1 << SLOT_BITS)
+    total = summed(few_tasks(docs.select("text")).mapInArrow(count, "counts binary"), "counts", np.add, np.float32, 1 << SLOT_BITS)
     return np.minimum(total, 65_535).astype(np.uint16)
 
 
@@ -153,7 +159,7 @@ def sets_of(docs: DataFrame, text_keys: DataFrame) -> DataFrame:
             seen[batch.column(0).to_numpy() & mask] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(seen).tobytes()])], ["bits"])
 
-    bits = summed(text_keys.mapInArrow(mark, "bits binary"), "bits", np.bitwise_or, np.uint8, 1 << FILTER_BITS - 3)
+    bits = summed(few_tasks(text_keys).mapInArrow(mark, "bits binary"), "bits", np.bitwise_or, np.uint8, 1 << FILTER_BITS - 3)
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +181,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(shared * 100 >= (F.size("a_grams") + F.size("b_grams") - shared) * percent).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int = 1) -> DataFrame:
     """One row for each row of ``docs(doc_id, text)`` with its group of near copies.
 
     Two documents are linked when the shingles they share are at least ``percent`` of
@@ -208,7 +214,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int
     for turn in range(leader_rounds + 1):
         entry = F.struct(F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"), F.col("component").alias("other_component"))
         if turn < leader_rounds:
-            others = members.groupBy("gram").agg(F.min_by(entry, F.xxhash64("key", F.lit(turn))).alias("other")).select("gram", "other.*")
+            others = members.groupBy("gram").agg(F.min_by(entry, F.struct("place", F.xxhash64("key", F.lit(turn)))).alias("other")).select("gram", "other.*")
             pairs = shared_columns(members, others, percent).select("a", "b").distinct()
         else:
             sizes = members.groupBy("gram", "component").count()
