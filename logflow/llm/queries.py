@@ -6,12 +6,13 @@ for each of ``documents``, ``labels`` and ``benchmark``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm import decontamination, exact_dedup, language_model, licences, near_duplicates, packing, quality, repeated_passages, sharding, toxicity
+from logflow.llm import clustering, decontamination, exact_dedup, language_model, licences, near_duplicates, packing, quality, repeated_passages, sharding, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +84,14 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeated_passages.without_repeats(table(spark, data_dir, "documents"))
     lengths = F.aggregate(F.transform("removed", lambda at, i: F.when(i % 2 == 0, -at).otherwise(at)), F.lit(0).cast("long"), lambda a, b: a + b)
     return left.select("doc_id", "n_bytes", lengths.alias("n_removed"), (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable embeddings in eight clusters after ten rounds, with the spread of each cluster."""
+    vectors, centroids = clustering.cluster(table(spark, data_dir, "embeddings"), clusters=8, rounds=10, seed=3)
+    found = clustering.with_distances(vectors, centroids)
+    spread = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    each = [(i, spread[i], sum(spread.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+            for i, c in enumerate(centroids.tolist()) if i in spread]
+    named = spark.createDataFrame(each, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -22,6 +22,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Rounds:
+    """A table that is written anew in every round of a job; earlier versions that this object wrote are deleted."""
+
+    def __init__(self, name: str):
+        self.name, self.path = name, None
+
+    def next(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may be computed from the last version, and read it back."""
+        spark, old = df.sparkSession, self.path
+        self.path = f"{checkpoint_root(spark).rstrip('/')}/{self.name}-{uuid4().hex}"
+        df.write.parquet(self.path)
+        if old:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(df.schema).parquet(self.path)
+
+
 def rows_with_ids(docs: DataFrame, ids: DataFrame, text_key: Column) -> DataFrame:
     """The rows of ``docs`` whose ``(doc_id, text_key)`` is in ``ids``, once for each.
 
