@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm import clustering, decontamination, exact_dedup, language_model, licences, near_duplicates, packing, quality, repeated_passages, sharding, toxicity
+from logflow.llm import chat, clustering, decontamination, exact_dedup, language_model, licences, near_duplicates, packing, quality, repeated_passages, sharding, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +95,13 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
             for i, c in enumerate(centroids.tolist()) if i in spread]
     named = spark.createDataFrame(each, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return found.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation as read back from its formatted text and token ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    read = chat.read_back(chat.format_conversations(turns, vocabulary), vocabulary)
+    said = F.array_join("learned", "")
+    whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
+                       F.length(said).cast("long").alias("loss_chars"), F.sha2(said, 256).alias("loss_sha256"), F.length("text").cast("long").alias("formatted_chars"))
