@@ -26,7 +26,7 @@ _PLAIN = re.compile("|".join(rf"{re.escape(c[0])}(?=\\*{re.escape(c[1:])})" for
 _ESCAPED = re.compile("|".join(rf"{re.escape(c[0])}\\(?=\\*{re.escape(c[1:])})" for c in CONTROLS))
 _TURN = re.compile(rf"{re.escape(OPEN)}(.*?){re.escape(CLOSE)}(.*?){re.escape(END)}", re.DOTALL)
 #: Characters that a task renders before it encodes them.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 
 
 def escape(text: str) -> str:
