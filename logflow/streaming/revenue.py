@@ -1,17 +1,16 @@
 """The flagship on streams: running windowed revenue per store with the store
 current at each window's latest order.
 
-Orders and store changes arrive as two streams in any interleaving.  Each
-micro-batch
-
-1. decodes its orders, decides lateness on the carried (partition, order type)
-   stream time, and adds the counted orders to the running totals of their
-   15-second windows (an upsert table of window totals);
-2. appends its store versions to a history table;
-3. re-joins, as of each window's latest counted order, the windows it changed
-   and the windows of stores that received a version at or before that time;
-4. upserts those rows into the output -- every batch emits the running values
-   of the windows it updated, and a window whose store is absent is removed.
+Orders and store changes arrive as two streams in any interleaving, offsets in any order.
+Each micro-batch
+
+1. finds the 15-second windows whose counted orders it changes
+   (:class:`~logflow.streaming.judged.WindowedOrders`);
+2. adds its store versions to a history table;
+3. joins, as of each window's latest counted order, these windows and the windows of
+   stores that received a version at or before that time;
+4. writes the rows that differ from the output so far; a window without orders or
+   without a store is removed.
 """
 
 from __future__ import annotations
@@ -22,91 +21,86 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.joins import ASOF_BUCKET_SECONDS, asof_join
-from ..operators.windows import counted_in
 from ..plans import orders as O
 from ..plans import stores as S
 from ..sources.logs import LOG_SCHEMA, read_log_stream
 from .asof import STORE_VERSIONS
+from .judged import TOTALS, WINDOW_KEY, WindowedOrders
+from .keyed import KeyedTable
 from .runner import start
-from .tables import (DELETED, read_append_table, read_state, read_upsert_table, upsert_rows,
-                     write_batch)
-from .windows import BRANCH_TIME, advanced_stream_time, seeded_stream_time
+from .tables import DELETED, write_batch
+
+REVENUE_OUT = T.StructType(TOTALS.fields[:6] + [T.StructField(c, T.StringType()) for c in S.STORE_COLUMNS])
+BATCH_ORDERS = T.StructType([*LOG_SCHEMA.fields, T.StructField("batch", T.LongType())])
+
 
-WINDOW_KEY = ["order_type", "location_id", "window_start"]
-WINDOW_TOTALS = T.StructType([
-    T.StructField("order_type", T.StringType()), T.StructField("location_id", T.StringType()),
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("order_count", T.LongType()), T.StructField("revenue", T.DecimalType(28, 2)),
-    T.StructField("last_time", T.TimestampType())])
-REVENUE_OUT = T.StructType(list(WINDOW_TOTALS.fields[:6]) + [T.StructField(c, T.StringType())
-                                                             for c in S.STORE_COLUMNS])
+def _output(spark: SparkSession, out_dir: str, buckets: int = 16) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/output", REVENUE_OUT, WINDOW_KEY, by=["location_id"], buckets=buckets)
 
 
 def start_store_windowed_revenue(spark: SparkSession, order_dir: str, store_dir: str, out_dir: str,
                                  checkpoint_dir: str, bucket_seconds: int = ASOF_BUCKET_SECONDS,
-                                 max_files_per_trigger: int | None = None,
-                                 available_now: bool = True) -> StreamingQuery:
+                                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                                 chunk_size: int = 1 << 17, buckets: int = 16) -> StreamingQuery:
     """Run the windowed store revenue continuously on both logs."""
     orders_in = read_log_stream(spark, order_dir, max_files_per_trigger).withColumn("_side", F.lit("o"))
     stores_in = read_log_stream(spark, store_dir, max_files_per_trigger).withColumn("_side", F.lit("s"))
-    both = orders_in.unionByName(stores_in).dropDuplicates(["_side", "partition", "offset"])
-    st_dir, tot_dir = f"{out_dir}/state/stream_time", f"{out_dir}/state/windows"
-    ver_dir = f"{out_dir}/state/versions"
+    windowed = WindowedOrders(spark, f"{out_dir}/state", chunk_size, buckets)
+    history = KeyedTable(spark, f"{out_dir}/state/versions", STORE_VERSIONS, ["key", "timestamp", "offset"], by=["key"], buckets=buckets)
+    output = _output(spark, out_dir, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         raw = batch.persist()
         try:
-            orders = (O.decode_orders(raw.where((F.col("_side") == "o") & F.col("value").isNotNull())
-                                      .select(*LOG_SCHEMA.fieldNames()))
-                      .where(F.col("reason").isNull() & F.col("location_id").isNotNull())).persist()
-            versions = (S.store_versions(raw.where(F.col("_side") == "s").select(*LOG_SCHEMA.fieldNames()))
-                        .select("key", "timestamp", "offset",
-                                F.struct(F.col("is_delete").alias("gone"),
-                                         *[F.col(c) for c in S.STORE_COLUMNS]).alias("v")))
-            carried = read_state(spark, st_dir, BRANCH_TIME, batch_id)
-            seeded = seeded_stream_time(orders.select(*LOG_SCHEMA.fieldNames(), "order_type", "location_id",
-                                                      "final_amount", "event_time"),
-                                        ["partition", "order_type"], "event_time", carried)
-            w = seeded.withColumn("w", F.window("event_time", O.ORDER_WINDOW))
-            delta = (w.where(counted_in(F.col("w.end"), F.col("stream_time")))
-                     .groupBy("order_type", "location_id", F.col("w.start").alias("window_start"),
-                              F.col("w.end").alias("window_end"))
-                     .agg(F.count(F.lit(1)).alias("order_count"),
-                          F.sum("final_amount").cast(O.REVENUE).alias("revenue"),
-                          F.max("event_time").alias("last_time")))
-            current = read_upsert_table(spark, tot_dir, WINDOW_TOTALS, WINDOW_KEY, batch_id)
-            touched = (delta.unionByName(current.join(delta.select(*WINDOW_KEY), WINDOW_KEY, "left_semi"))
-                       .groupBy(*WINDOW_KEY, "window_end")
-                       .agg(F.sum("order_count").cast("long").alias("order_count"),
-                            F.sum("revenue").cast(O.REVENUE).alias("revenue"),
-                            F.max("last_time").alias("last_time")))
-            write_batch(upsert_rows(touched, F.lit(False)), tot_dir, batch_id)
-            write_batch(versions, ver_dir, batch_id)
-            st_now = advanced_stream_time(orders, ["partition", "order_type"], "event_time", carried)
-            write_batch(st_now, st_dir, batch_id)
-            # Continue from the written tables: the plans below then start at
-            # short scans instead of repeating the decoding and the scans above.
-            touched = spark.read.schema(WINDOW_TOTALS).parquet(f"{tot_dir}/batch_id={batch_id}")
-            versions = spark.read.schema(STORE_VERSIONS).parquet(f"{ver_dir}/batch_id={batch_id}")
-
-            since = versions.groupBy(F.col("key").alias("location_id")).agg(F.min("timestamp").alias("_since"))
-            restored = (current.join(since, "location_id").where(F.col("last_time") >= F.col("_since"))
-                        .drop("_since").join(touched.select(*WINDOW_KEY), WINDOW_KEY, "left_anti"))
-            affected = touched.unionByName(restored)
-            all_versions = (read_append_table(spark, ver_dir, STORE_VERSIONS).where(F.col("batch_id") <= batch_id)
-                            .drop("batch_id")
-                            .join(affected.select(F.col("location_id").alias("key")).distinct(), "key", "left_semi"))
-            matched = asof_join(affected, all_versions, [("location_id", "key")], "last_time", "timestamp",
-                                "offset", "v", bucket_seconds)
-            rows = upsert_rows(matched, F.coalesce(F.col("v.gone"), F.lit(True))).select(
-                *REVENUE_OUT.fieldNames()[:6], *[F.col(f"v.{c}").alias(c) for c in S.STORE_COLUMNS], DELETED)
-            write_batch(rows, f"{out_dir}/output", batch_id)
-            orders.unpersist()
+            changed = windowed.add(raw.where("_side = 'o'"), batch_id)
+            versions = S.store_versions(raw.where("_side = 's'").select(*LOG_SCHEMA.fieldNames())).select(
+                "key", "timestamp", "offset", F.struct(F.col("is_delete").alias("gone"), *S.STORE_COLUMNS).alias("v"))
+            history.write(versions.dropDuplicates(["key", "timestamp", "offset"]), batch_id)
+            since = history.written(batch_id).groupBy(F.col("key").alias("location_id")).agg(F.min("timestamp").alias("since"))
+            parts = windowed.parts.read(batch_id + 1, of=since)
+            moved = parts.join(since, "location_id").where(F.col("last_time") >= F.col("since")).select(*WINDOW_KEY)
+            windows = changed.unionByName(moved).distinct().persist()
+            totals = windowed.totals(windows, batch_id)
+            known = history.read(batch_id + 1, of=windows.select(F.col("location_id").alias("key")))
+            matched = asof_join(totals, known, [("location_id", "key")], "last_time", "timestamp", "offset", "v", bucket_seconds)
+            rows = matched.where(~F.col("v.gone")).select(*REVENUE_OUT.fieldNames()[:6], *[F.col(f"v.{c}").alias(c) for c in S.STORE_COLUMNS])
+            output.replace(windows, rows, batch_id)
+            windows.unpersist()
         finally:
             raw.unpersist()
 
-    return start(both, on_batch, checkpoint_dir, "store_windowed_revenue", available_now=available_now)
+    return start(orders_in.unionByName(stores_in), on_batch, checkpoint_dir, "store_windowed_revenue", available_now=available_now)
 
 
 def read_store_windowed_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upsert_table(spark, f"{out_dir}/output", REVENUE_OUT, WINDOW_KEY).select(*REVENUE_OUT.fieldNames())
+    return _output(spark, out_dir).read()
+
+
+def start_batch_revenue(spark: SparkSession, order_dir: str, store_log: DataFrame, out_dir: str, checkpoint_dir: str,
+                        chunk_size: int = 1 << 17, buckets: int = 16, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    """The same job over an orders log that numbers its batches, with all of ``store_log`` known from the start.
+
+    Each file of ``order_dir`` is one batch.
+    """
+    reader = spark.readStream.schema(BATCH_ORDERS).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    windowed, output = WindowedOrders(spark, f"{out_dir}/state", chunk_size, buckets), _output(spark, out_dir, buckets)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        raw = batch.persist()
+        windows = windowed.add(raw, batch_id).persist()
+        rows = O.with_store_asof(windowed.totals(windows, batch_id), store_log, "last_time")
+        output.replace(windows, rows.select(*REVENUE_OUT.fieldNames()), batch_id)
+        write_batch(raw.agg(F.max("batch").alias("batch")), f"{out_dir}/batches", batch_id)
+        windows.unpersist()
+        raw.unpersist()
+
+    return start(reader.parquet(order_dir), on_batch, checkpoint_dir, "store_windowed_revenue_rows")
+
+
+def read_revenue_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every row that each batch emitted: ``removed`` rows have no values beyond their window."""
+    numbers = spark.read.parquet(f"{out_dir}/batches")
+    gone = F.col(DELETED)
+    ends = F.timestamp_micros(F.unix_micros("window_start") + 15_000_000)
+    return (_output(spark, out_dir).changes().join(F.broadcast(numbers), "batch_id")  # one number for each batch
+            .select("batch", *WINDOW_KEY, ends.alias("window_end"), gone.alias("removed"), *REVENUE_OUT.fieldNames()[4:]))

@@ -28,8 +28,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
 
 
-def _completed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Batch folders whose write job committed (they hold ``_SUCCESS``)."""
+def completed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of folders whose write job committed (they hold ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -39,10 +39,14 @@ def _completed_batches(spark: SparkSession, root: str) -> list[str]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH_COL}="):
+        if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(status.getPath().toString())
-    return sorted(out)
+                out.append(name[len(prefix):])
+    return out
+
+
+def _completed_batches(spark: SparkSession, root: str) -> list[str]:
+    return sorted(f"{root.rstrip('/')}/{BATCH_COL}={name}" for name in completed_folders(spark, root, f"{BATCH_COL}="))
 
 
 def _batch_of(folder: str) -> int:

@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.timefmt import DISPLAY_ZONE, instant_to_local
 from ..operators.scan import CHUNK
 from ..operators.windows import since_epoch, by_log_chunk, counted_in, sliding_counts, with_stream_time
-from ..plans import orders as O
 from ..plans import words as W
-from ..sources.logs import LOG_SCHEMA, keyed_values, read_log_stream
+from ..sources.logs import keyed_values, read_log_stream
+from .judged import TOTALS, WINDOW_KEY, WindowedOrders
+from .keyed import KeyedTable
 from .runner import start
 from .tables import read_append_table, read_state, read_upsert_table, upsert_rows, write_batch
 
@@ -191,72 +192,37 @@ def read_sliding_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- order window counts
 
-BRANCH_TIME = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("order_type", T.StringType()),
-                            T.StructField("stream_time", T.TimestampType())])
-ORDER_WINDOWS = T.StructType([
-    T.StructField("order_type", T.StringType()), T.StructField("location_id", T.StringType()),
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("order_count", T.LongType())])
+ORDER_WINDOWS = T.StructType(TOTALS.fields[:5])
+
+
+def _closed(spark: SparkSession, out_dir: str, buckets: int = 16) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/output", ORDER_WINDOWS, WINDOW_KEY, by=["location_id"], buckets=buckets)
 
 
 def start_store_windowed_order_count(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                                     max_files_per_trigger: int | None = None,
-                                     available_now: bool = True) -> StreamingQuery:
-    """Closed 15-second order counts per order type and store, continuously.
-
-    Lateness follows each (partition, order type) stream time; a window closes
-    when the largest event time of its order type reaches its end.  Because a
-    lagging partition may still add a non-late order to a closed window, the
-    windows go to an upsert table, and a window leaves the state only once
-    every partition of its type has passed its end.
+                                     max_files_per_trigger: int | None = None, available_now: bool = True,
+                                     chunk_size: int = 1 << 17, buckets: int = 16) -> StreamingQuery:
+    """Closed 15-second order counts per order type and store, continuously, from offsets in any order.
+
+    A window closes when the largest event time of its order type reaches its end.  Later
+    input can still change a closed window; its row is then replaced, or removed if no
+    order counts in it any more.  Open windows are kept beside the output, so that a
+    batch looks only at these and at the windows it changes.
     """
-    stream = read_log_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["partition", "offset"])
-    st_dir, win_dir = f"{out_dir}/state/stream_time", f"{out_dir}/state/windows"
+    windowed, output, open_dir = WindowedOrders(spark, f"{out_dir}/state", chunk_size, buckets), _closed(spark, out_dir, buckets), f"{out_dir}/state/open"
+    open_windows = T.StructType(TOTALS.fields[:3])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        carried = read_state(spark, st_dir, BRANCH_TIME, batch_id)
-        windows_prev = read_state(spark, win_dir, ORDER_WINDOWS, batch_id)
-        orders = (O.decode_orders(batch.where(F.col("value").isNotNull()))
-                  .where(F.col("reason").isNull() & F.col("location_id").isNotNull())
-                  .select(*LOG_SCHEMA.fieldNames(), "order_type", "location_id", "event_time")).persist()
-        try:
-            seeded = seeded_stream_time(orders, ["partition", "order_type"], "event_time", carried)
-            w = F.window("event_time", O.ORDER_WINDOW)
-            counted = (seeded.withColumn("w", w).where(counted_in(F.col("w.end"), F.col("stream_time")))
-                       .groupBy("order_type", "location_id", F.col("w.start").alias("window_start"),
-                                F.col("w.end").alias("window_end"))
-                       .agg(F.count(F.lit(1)).alias("order_count")))
-            st_now = advanced_stream_time(orders, ["partition", "order_type"], "event_time", carried).persist()
-            type_clock = st_now.groupBy("order_type").agg(F.max("stream_time").alias("_close"),
-                                                          F.min("stream_time").alias("_settled"))
-            touched = counted.select("order_type", "location_id", "window_start").withColumn("_touched", F.lit(True))
-            keys = ["order_type", "location_id", "window_start"]
-            # A window that has left the state is counted on from what the table has.
-            published = (read_upsert_table(spark, f"{out_dir}/output", ORDER_WINDOWS, [*keys, "window_end"], batch_id)
-                         .join(counted.select(*keys), keys, "left_semi").join(windows_prev.select(*keys), keys, "left_anti"))
-            merged = (counted.unionByName(windows_prev).unionByName(published.select(*counted.columns))
-                      .groupBy("order_type", "location_id", "window_start", "window_end")
-                      .agg(F.sum("order_count").cast("long").alias("order_count"))
-                      .join(F.broadcast(type_clock), "order_type")
-                      .join(touched, ["order_type", "location_id", "window_start"], "left")).persist()
-            prev_close = (carried.groupBy("order_type").agg(F.max("stream_time").alias("_prev_close")))
-            emit = (merged.join(F.broadcast(prev_close), "order_type", "left")
-                    .where((F.col("window_end") <= F.col("_close"))
-                           & (F.col("_touched").isNotNull() | F.col("_prev_close").isNull()
-                              | (F.col("window_end") > F.col("_prev_close")))))
-            write_batch(upsert_rows(emit.select(*ORDER_WINDOWS.fieldNames()), F.lit(False)),
-                        f"{out_dir}/output", batch_id)
-            write_batch(merged.where(F.col("window_end") > F.col("_settled")).select(*ORDER_WINDOWS.fieldNames()),
-                        win_dir, batch_id)
-            write_batch(st_now, st_dir, batch_id)
-            merged.unpersist()
-            st_now.unpersist()
-        finally:
-            orders.unpersist()
+        changed = windowed.add(batch, batch_id)
+        windows = changed.unionByName(read_state(spark, open_dir, open_windows, batch_id)).distinct().persist()
+        totals = windowed.totals(windows, batch_id).join(F.broadcast(windowed.clocks(batch_id)), "order_type").persist()
+        output.replace(windows, totals.where("window_end <= clock").select(*ORDER_WINDOWS.fieldNames()), batch_id)
+        write_batch(totals.where("window_end > clock").select(*WINDOW_KEY), open_dir, batch_id)
+        totals.unpersist()
+        windows.unpersist()
 
-    return start(stream, on_batch, checkpoint_dir, "store_windowed_order_count", available_now=available_now)
+    return start(read_log_stream(spark, source_dir, max_files_per_trigger), on_batch, checkpoint_dir, "store_windowed_order_count", available_now=available_now)
 
 
 def read_store_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upsert_table(spark, f"{out_dir}/output", ORDER_WINDOWS,
-                             ["order_type", "location_id", "window_start", "window_end"])
+    return _closed(spark, out_dir).read()

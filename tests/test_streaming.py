@@ -7,8 +7,11 @@ remaining files are added.
 
 from __future__ import annotations
 
+import json
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from logflow.plans import alphabet, orders, words
@@ -153,3 +156,33 @@ def test_closed_order_windows_go_on_counting(spark, tmp_path):
     got = windows.read_store_window_counts(spark, out)
     assert [r.order_count for r in got.collect()] == [4]
     assert spark_rows(got, ["order_count"]) == spark_rows(orders.store_windowed_order_count(spark, batch_dir), ["order_count"])
+
+
+def unordered_orders() -> list:
+    """Made-up orders whose event times jump back and forth, in two partitions."""
+    rng = random.Random(8)
+    order = lambda i, t: json.dumps({"orderId": i, "locationId": f"store_{i % 3}", "finalAmount": i % 7 + 0.5, "orderType": ["GENERAL", "RESTAURANT"][i % 2],
+                                     "orderLineItems": [], "orderedDateTime": f"2026-03-02T10:{t // 60:02d}:{t % 60:02d}"})
+    return [(str(i), order(i, max(0, i + rng.choice([0, 0, 3, -4, -20, 30]))), 1e9 + i, i % 2, i) for i in range(240)]
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_order_windows_from_offsets_in_any_order(spark, tmp_path, seed):
+    rows = unordered_orders()
+    stores = [(f"store_{i}", json.dumps({"locationId": f"store_{i}", "address": None, "contactNum": str(i)}), 1e9, 0, i) for i in range(3)]
+    batch_dir = write_logs(spark, tmp_path / "batch", {"order_log": rows, "store_log": stores})
+    batches = [rows[160:], rows[:80], rows[80:160] + rows[:5]]
+    if seed:
+        random.Random(seed).shuffle(rows)
+        batches = [rows[i::4] for i in range(4)]
+    src, out, ckpt = (str(tmp_path / p) for p in ("source", "out", "ckpt"))
+    log = lambda part: spark.createDataFrame(log_rows(part), LOG_SCHEMA).coalesce(1)
+    log(stores).write.parquet(f"{src}/stores")
+    for part in batches:
+        log(part).write.mode("append").parquet(f"{src}/orders")
+        run_until_done(windows.start_store_windowed_order_count(spark, f"{src}/orders", f"{out}/c", f"{ckpt}/c", chunk_size=50, buckets=2))
+        run_until_done(revenue.start_store_windowed_revenue(spark, f"{src}/orders", f"{src}/stores", f"{out}/r", f"{ckpt}/r", chunk_size=50, buckets=2))
+    got, expected = windows.read_store_window_counts(spark, f"{out}/c"), orders.store_windowed_order_count(spark, batch_dir)
+    assert spark_rows(got, expected.columns) == spark_rows(expected) and expected.count() > 20
+    got, expected = revenue.read_store_windowed_revenue(spark, f"{out}/r"), orders.store_windowed_revenue(spark, batch_dir)
+    assert spark_rows(got, expected.columns) == spark_rows(expected)
