@@ -40,9 +40,11 @@ def millis_chunk(ms_col: str, millis: int = 3_600_000) -> Column:
 
 def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                       value_col: str, out_col: str, chunk: Column, how: str = "max",
-                      layout_cols: Sequence[str] | None = None, final_col: str | None = None) -> DataFrame:
+                      layout_cols: Sequence[str] | None = None, final_col: str | None = None,
+                      current: bool = True) -> DataFrame:
     """Add ``out_col``: the running ``max`` or ``sum`` of ``value_col`` over the rows
-    of each group up to and including the current one, ordered by ``order_cols``.
+    of each group up to and including the current one, ordered by ``order_cols``;
+    with ``current=False``, of the rows before it.
 
     ``chunk`` must not decrease along ``order_cols`` within a group.  The
     ``_chunk`` column is kept so that callers can stay on the same partitioning.
@@ -80,12 +82,12 @@ def running_aggregate(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     else:
         joined = chunked.join(carry, [*group_cols, CHUNK], "inner")
     inside = (Window.partitionBy(*group_cols, CHUNK).orderBy(*order_cols)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow if current else -1))
     running = agg(F.col(value_col)).over(inside)
     if how == "max":
         combined = F.greatest(running, F.col("_carry.before"))
     else:
-        combined = running + F.coalesce(F.col("_carry.before"), F.lit(0))
+        combined = F.coalesce(running, F.lit(0)) + F.coalesce(F.col("_carry.before"), F.lit(0))
     out = joined.withColumn(out_col, combined)
     if final_col:
         out = out.withColumn(final_col, F.col("_carry.final"))

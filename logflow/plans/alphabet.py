@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import ASOF_BUCKET_SECONDS, asof_join, interval_join
+from ..operators.scan import CHUNK, running_aggregate, time_chunk
 from ..operators.tables import table_snapshot
+from ..operators.windows import by_log_chunk, with_stream_time
 from ..sources.logs import ABBREVIATION_LOG, ALPHABET_LOG, distinct_records, keyed, keyed_values, read_log
 
 #: Largest time difference of an interval-join pair, both ends included.
@@ -74,3 +76,32 @@ def abbreviation_interval_join(spark: SparkSession, data_dir: str,
     """Abbreviation and description records of a code within ``bound_ms`` of each other."""
     logs = (keyed_values(read_log(spark, data_dir, name)).distinct() for name in (ABBREVIATION_LOG, ALPHABET_LOG))
     return interval_pairs(*logs, bound_ms)
+
+
+def _turns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Distinct keyed records with their turn: the largest time in their partition up to them."""
+    timed = with_stream_time(by_log_chunk(read_log(spark, data_dir, name).distinct()), ["partition"], "timestamp", out_col="turn")
+    return keyed(timed.drop(CHUNK)).withColumn("source_log", F.lit(name))
+
+
+def alphabet_word_join_changelog(spark: SparkSession, data_dir: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Every change of the joined table of abbreviations and descriptions, in the order in which
+    a consumer of both logs would see it.
+
+    A record changes the joined row of its key if the key has both values before or after it;
+    a row without values says that the key left the table.  What a key held before a
+    record is a running maximum over its records, cut into chunks by time, so a busy key
+    is spread over many tasks.
+    """
+    records = _turns(spark, data_dir, ABBREVIATION_LOG).unionByName(_turns(spark, data_dir, ALPHABET_LOG))
+    own, order = {"abbreviation": ABBREVIATION_LOG, "description": ALPHABET_LOG}, ["turn", "side", "offset"]
+    records = records.withColumn("side", (F.col("source_log") == ABBREVIATION_LOG).cast("int"))
+    for column, log in own.items():
+        state = F.when(F.col("source_log") == log, F.struct("turn", "offset", "value"))
+        records = running_aggregate(records.withColumn("_state", state), ["key"], order, "_state", f"_{column}",
+                                    time_chunk("turn", chunk_seconds), current=False).drop(CHUNK, "_state")
+    before = {c: F.col(f"_{c}.value") for c in own}
+    after = {c: F.when(F.col("source_log") == log, F.col("value")).otherwise(before[c]) for c, log in own.items()}
+    joined = lambda values: values["abbreviation"].isNotNull() & values["description"].isNotNull()
+    return (records.where(joined(before) | joined(after))
+            .select("key", "source_log", "partition", "offset", "timestamp", *[F.when(joined(after), v).alias(c) for c, v in after.items()]))

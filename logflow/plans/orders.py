@@ -84,7 +84,20 @@ def _line_items_ok(items: Column, raw: Column, typed: Column, items_type: Column
     return F.coalesce(ok, F.lit(False))
 
 
-def decode_orders(log: DataFrame) -> DataFrame:
+def _known_item_fields(items: Column) -> Column:
+    """An array of JSON objects without fields other than those of a line item; other values unchanged."""
+    objects = F.try_variant_get(items, "$", "array<map<string,variant>>")
+    known = F.transform(objects, lambda item: F.map_filter(item, lambda name, _: name.isin("item", "count", "amount")))
+    return F.coalesce(F.to_variant_object(known), items)
+
+
+def _plain_type(text: Column) -> Column:
+    """Text without ASCII white space around it and with a-z in upper case."""
+    inner = F.regexp_replace(text, r"^[ \t-\r]+|[ \t-\r]+\z", "")
+    return F.translate(inner, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def decode_orders(log: DataFrame, relaxed: bool = False) -> DataFrame:
     """Decode order payloads; adds ``reason`` (null when valid) and typed columns.
 
     Valid: one JSON object with no fields beyond the six order fields (missing
@@ -93,7 +106,8 @@ def decode_orders(log: DataFrame) -> DataFrame:
     exactly ``GENERAL`` or ``RESTAURANT``; ``orderLineItems`` null or an array
     of objects with only ``item`` (string), ``count`` (integer) and ``amount``
     (number); ``orderedDateTime`` null or ``yyyy-MM-ddTHH:mm[:ss[.f{1,9}]]``.
-    Amounts round half up to two decimals.
+    Amounts round half up to two decimals.  With ``relaxed``, unknown fields are ignored, and the
+    order type may have other case or white space around it.
 
     Intermediate values (the parsed payload, its object map, the line items)
     are separate projections, which Catalyst keeps apart because each is used
@@ -104,7 +118,8 @@ def decode_orders(log: DataFrame) -> DataFrame:
               .withColumn("_o", J.as_object(F.col("_j"))))
     fields = {f: f"_f_{f}" for f in ORDER_FIELDS}
     types = {f: f"_t_{f}" for f in ORDER_FIELDS}
-    staged = staged.select("*", *[J.field(F.col("_o"), f).alias(fields[f]) for f in ORDER_FIELDS])
+    known = {"orderLineItems": _known_item_fields} if relaxed else {}
+    staged = staged.select("*", *[known.get(f, lambda v: v)(J.field(F.col("_o"), f)).alias(fields[f]) for f in ORDER_FIELDS])
     staged = staged.select("*", *[J.json_type(F.col(fields[f])).alias(types[f]) for f in ORDER_FIELDS],
                            F.try_variant_get(F.col(fields["orderLineItems"]), "$", RAW_LINE_ITEMS).alias("_raw_items"))
     o, items = F.col("_o"), F.col(fields["orderLineItems"])
@@ -119,13 +134,13 @@ def decode_orders(log: DataFrame) -> DataFrame:
         (F.when(J.is_number(amt, t_amt), _amount(amt))
          .when(J.is_string(amt, t_amt) & J.text_of(amt).rlike(J.NUMERIC_TEXT), _amount(amt))).alias("_amount"),
         parse_local_datetime(J.text_of(odt)).alias("_ordered"),
-        J.text_of(otype).alias("_type_text"))
+        (_plain_type(J.text_of(otype)) if relaxed else J.text_of(otype)).alias("_type_text"))
     order_id, amount, ordered = F.col("_order_id"), F.col("_amount"), F.col("_ordered")
     reason = J.first_failure([
         ("empty", value != F.lit("")),
         ("not_json", F.col("_j").isNotNull()),
         ("not_object", o.isNotNull()),
-        ("unknown_field", J.only_keys(o, ORDER_FIELDS)),
+        ("unknown_field", F.lit(True) if relaxed else J.only_keys(o, ORDER_FIELDS)),
         ("bad_order_id", J.is_absent(oid, t_oid) | order_id.isNotNull()),
         ("bad_location_id", J.optional_string(loc, t_loc)),
         ("bad_final_amount", amount.isNotNull()),
@@ -149,7 +164,7 @@ def decode_orders(log: DataFrame) -> DataFrame:
     # The metrics also keep later filters on ``reason`` above the decoding
     # projection, so each payload is decoded once rather than once per use.
     return out.withColumn("event_time", event_time).observe(
-        "order_decode", F.count(F.lit(1)).alias("decoded"),
+        "relaxed_order_decode" if relaxed else "order_decode", F.count(F.lit(1)).alias("decoded"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"))
 
 

@@ -145,3 +145,30 @@ def log_intake_audit(spark: SparkSession, data_dir: str, logs: Sequence[str] = L
         (F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).alias("missing_offsets"),
         F.count(F.when(F.col("no_key"), 1)).alias("null_keys"), F.count(F.when(F.col("no_value"), 1)).alias("null_values"),
         F.count(F.when(behind > 0, 1)).alias("out_of_order"), F.floor(F.max(behind) / 1000).cast("long").alias("max_delay_ms"))
+
+
+#: Levels of the sales report, from the whole company down to a store, with the columns that name a group.
+SALES_LEVELS = {"company": (), "state": ("state",), "city": ("state", "city"), "store": ("state", "city", "location_id")}
+
+
+def store_sales_report(spark: SparkSession, data_dir: str, bucket_seconds: int = ASOF_BUCKET_SECONDS) -> DataFrame:
+    """Daily orders and revenue of the company, each state, city and store, beside the revenue a week before.
+
+    A store counts where it stood when the order was placed.  Stores are added up first; the other
+    levels, and the week before, come from those few rows.
+    """
+    orders = orders_deduplicated(spark, data_dir).where(F.col("location_id").isNotNull() & F.col("ordered_date_time").isNotNull())
+    orders = orders.select("location_id", "event_time", "final_amount", F.to_date("ordered_date_time").alias("order_date"))
+    versions = store_payload(store_versions(read_log(spark, data_dir, STORE_LOG)))
+    placed = asof_join(orders, versions, [("location_id", "key")], "event_time", "timestamp", "offset", "store", bucket_seconds)
+    place = lambda c: F.when(~F.col("store.is_delete"), F.col(f"store.{c}")).alias(c)
+    daily = placed.groupBy("order_date", place("state"), place("city"), "location_id").agg(F.count(F.lit(1)).alias("n"), F.sum("final_amount").alias("money"))
+    groups = ["state", "city", "location_id"]
+    level = [F.struct(F.lit(name).alias("level"), *[(F.col(c) if c in kept else F.lit(None).cast("string")).alias(c) for c in groups])
+             for name, kept in SALES_LEVELS.items()]
+    totals = daily.select("order_date", F.explode(F.array(*level)).alias("group"), "n", "money")
+    weeks = F.array(F.struct(F.col("order_date").alias("day"), "n", "money", F.lit(None).cast(REVENUE).alias("earlier")),
+                    F.struct(F.date_add("order_date", 7).alias("day"), F.lit(0).cast("long").alias("n"), F.lit(None).cast(REVENUE).alias("money"), F.col("money").alias("earlier")))
+    summed = totals.select("group", F.inline(weeks)).groupBy("day", "group").agg(
+        F.sum("n").alias("order_count"), _money(F.col("money")).alias("revenue"), _money(F.col("earlier")).alias("revenue_week_before"))
+    return summed.where("order_count > 0").select(F.col("day").alias("order_date"), "group.*", "order_count", "revenue", "revenue_week_before")

@@ -190,3 +190,32 @@ def word_sliding_counts(spark: SparkSession, data_dir: str, chunk_size: int = 1
     """Closed 5-second sliding windows per key, both ends included."""
     records = words_with_stream_time(spark, data_dir, chunk_size)
     return sliding_counts(records, "key", "timestamp", SLIDING_SIZE_MS, chunk_ms=chunk_ms)
+
+
+def hourly_word_summaries(records: DataFrame, bits: int = 12) -> DataFrame:
+    """``key, hour, words``: a sketch of the different words of each key and hour since the epoch.
+
+    Sketches of any hours can be merged.  Words enter as hashes, since sketches pass over empty text.
+    """
+    hour = F.floor(F.unix_micros("timestamp") / 3_600_000_000).alias("hour")
+    return records.groupBy("key", hour).agg(F.hll_sketch_agg(F.xxhash64("value"), F.lit(bits)).alias("words"))
+
+
+def distinct_words_between(summaries: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+    """About how many different words each key had in a range of hours, from the summaries alone."""
+    wanted = summaries.where(F.col("hour").between(first_hour, last_hour))
+    return wanted.groupBy("key").agg(F.hll_sketch_estimate(F.hll_union_agg("words")).alias("distinct_words"))
+
+
+def word_distinct_trailing_week(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """About how many different words each key had in the days that end with each day.
+
+    Hours are merged into days first, and a day's sketch then counts for itself and the days after it.
+    """
+    summaries = hourly_word_summaries(keyed_values(read_log(spark, data_dir, WORD_LOG)))
+    daily = summaries.groupBy("key", F.floor(F.col("hour") / 24).alias("day")).agg(F.hll_union_agg("words").alias("words"))
+    last = daily.agg(F.max("day").alias("last"))  # one row
+    spread = daily.select("key", "words", F.explode(F.sequence("day", F.col("day") + days - 1)).alias("day"))
+    weeks = spread.join(F.broadcast(last), F.col("day") <= F.col("last")).groupBy("day", "key").agg(F.hll_union_agg("words").alias("words"))
+    return weeks.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("day"), "key",
+                        F.hll_sketch_estimate("words").alias("distinct_words"))

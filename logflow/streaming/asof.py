@@ -3,8 +3,8 @@
 The two logs may interleave in any way, so a table version can arrive after
 stream records it applies to.  Each micro-batch therefore
 
-1. appends its new table versions and stream records to two history tables
-   (batch folders, rewritten on replay);
+1. adds its new table versions and stream records to two history tables, dealt into
+   buckets by key;
 2. picks the stream records whose match may have changed: the new ones, and
    the stored ones of every key that received a version at or before their
    time;
@@ -14,8 +14,7 @@ stream records it applies to.  Each micro-batch therefore
 
 After both logs have been read, the output holds exactly one row per
 stream record that has a version, whatever the split and order of batches.
-The history is read back only for the keys a batch touches (a semi-join with
-the batch's keys, which are bounded by the batch size).
+The history is read back only for the keys a batch touches, from their buckets.
 """
 
 from __future__ import annotations
@@ -31,8 +30,9 @@ from ..operators.joins import ASOF_BUCKET_SECONDS, asof_join
 from ..plans import orders as O
 from ..plans import stores as S
 from ..sources.logs import read_log_stream
+from .keyed import KeyedTable
 from .runner import start
-from .tables import DELETED, read_append_table, read_upsert_table, upsert_rows, write_batch
+from .tables import DELETED, upsert_rows
 
 SIDE = "_side"
 
@@ -40,9 +40,9 @@ SIDE = "_side"
 def start_asof_stream(spark: SparkSession, stream_dir: str, table_dir: str, out_dir: str, checkpoint_dir: str,
                       events_of: Callable[[DataFrame], DataFrame], versions_of: Callable[[DataFrame], DataFrame],
                       event_key: str, event_time: str, finish: Callable[[DataFrame], DataFrame],
-                      event_schema: T.StructType, version_schema: T.StructType, name: str,
+                      event_schema: T.StructType, version_schema: T.StructType, out_schema: T.StructType, name: str,
                       bucket_seconds: int = ASOF_BUCKET_SECONDS, max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, buckets: int = 16) -> StreamingQuery:
     """Generic as-of stream job.
 
     ``events_of`` and ``versions_of`` turn raw log records into stream rows
@@ -55,30 +55,28 @@ def start_asof_stream(spark: SparkSession, stream_dir: str, table_dir: str, out_
     """
     events_in = read_log_stream(spark, stream_dir, max_files_per_trigger).withColumn(SIDE, F.lit("e"))
     table_in = read_log_stream(spark, table_dir, max_files_per_trigger).withColumn(SIDE, F.lit("t"))
-    both = events_in.unionByName(table_in).dropDuplicates([SIDE, "partition", "offset"])
-    ev_hist, ver_hist = f"{out_dir}/state/events", f"{out_dir}/state/versions"
+    both = events_in.unionByName(table_in)
+    events = KeyedTable(spark, f"{out_dir}/state/events", event_schema, ["partition", "offset"], by=[event_key], buckets=buckets)
+    history = KeyedTable(spark, f"{out_dir}/state/versions", version_schema, ["key", "timestamp", "offset"], by=["key"], buckets=buckets)
+    output = KeyedTable(spark, f"{out_dir}/output", out_schema, ["partition", "offset"], buckets=buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         raw = batch.persist()
         try:
-            new_events = events_of(raw.where(F.col(SIDE) == "e").drop(SIDE)).persist()
-            new_versions = versions_of(raw.where(F.col(SIDE) == "t").drop(SIDE)).persist()
-            write_batch(new_events, ev_hist, batch_id)
-            write_batch(new_versions, ver_hist, batch_id)
-            old_events = read_append_table(spark, ev_hist, event_schema).where(F.col("batch_id") < batch_id)
-            all_versions = read_append_table(spark, ver_hist, version_schema).where(F.col("batch_id") <= batch_id)
-            earliest = new_versions.groupBy(F.col("key").alias(event_key)).agg(F.min("timestamp").alias("_since"))
-            revisited = (old_events.drop("batch_id").join(earliest, event_key)
+            new_events = events_of(raw.where(F.col(SIDE) == "e").drop(SIDE)).dropDuplicates(["partition", "offset"])
+            new_versions = versions_of(raw.where(F.col(SIDE) == "t").drop(SIDE)).dropDuplicates(["key", "timestamp", "offset"])
+            events.write(new_events, batch_id)
+            history.write(new_versions, batch_id)
+            earliest = history.written(batch_id).groupBy(F.col("key").alias(event_key)).agg(F.min("timestamp").alias("_since"))
+            revisited = (events.read(batch_id, of=earliest).join(earliest, event_key)
                          .where(F.col(event_time) >= F.col("_since")).drop("_since"))
-            affected = new_events.unionByName(revisited).dropDuplicates(["partition", "offset"])
-            keys = affected.select(F.col(event_key).alias("key")).distinct()
-            versions = all_versions.drop("batch_id").join(keys, "key", "left_semi")
+            affected = events.written(batch_id).drop(DELETED).unionByName(revisited).dropDuplicates(["partition", "offset"]).persist()
+            versions = history.read(batch_id + 1, of=affected.select(F.col(event_key).alias("key")))
             matched = asof_join(affected, versions, [(event_key, "key")], event_time, "timestamp", "offset",
                                 "v", bucket_seconds)
             gone = F.coalesce(F.col("v.gone"), F.lit(True))
-            write_batch(finish(upsert_rows(matched, gone)), out_dir + "/output", batch_id)
-            new_events.unpersist()
-            new_versions.unpersist()
+            output.write(finish(upsert_rows(matched, gone)), batch_id)
+            affected.unpersist()
         finally:
             raw.unpersist()
 
@@ -117,13 +115,12 @@ def start_abbreviation_asof_description(spark: SparkSession, abbreviation_dir: s
                         "timestamp", "partition", "offset", DELETED)
 
     return start_asof_stream(spark, abbreviation_dir, alphabet_dir, out_dir, checkpoint_dir, events_of, versions_of,
-                             "key", "timestamp", finish, ABBREVIATION_EVENTS, DESCRIPTION_VERSIONS,
+                             "key", "timestamp", finish, ABBREVIATION_EVENTS, DESCRIPTION_VERSIONS, ABBREVIATION_OUT,
                              "abbreviation_asof_description", **kw)
 
 
 def read_abbreviation_asof(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upsert_table(spark, out_dir + "/output", ABBREVIATION_OUT, ["partition", "offset"]).select(
-        *ABBREVIATION_OUT.fieldNames())
+    return KeyedTable(spark, f"{out_dir}/output", ABBREVIATION_OUT, ["partition", "offset"]).read()
 
 
 # -------------------------------------------------------------------- orders
@@ -158,11 +155,10 @@ def start_order_asof_store(spark: SparkSession, order_dir: str, store_dir: str,
         return m.select(*ORDER_EVENTS.fieldNames(), *[F.col(f"v.{c}").alias(c) for c in S.STORE_COLUMNS], DELETED)
 
     return start_asof_stream(spark, order_dir, store_dir, out_dir, checkpoint_dir, events_of, versions_of,
-                             "location_id", "event_time", finish, ORDER_EVENTS, STORE_VERSIONS,
+                             "location_id", "event_time", finish, ORDER_EVENTS, STORE_VERSIONS, ORDER_ASOF_OUT,
                              "order_asof_store", **kw)
 
 
 def read_order_asof(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upsert_table(spark, out_dir + "/output", ORDER_ASOF_OUT, ["partition", "offset"]).select(
-        *ORDER_ASOF_OUT.fieldNames())
+    return KeyedTable(spark, f"{out_dir}/output", ORDER_ASOF_OUT, ["partition", "offset"]).read()
 
