@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from logflow.llm import text as tx
 from logflow.llm.components import components
-from logflow.llm.storage import rows_with_ids, stored
+from logflow.llm.storage import in_small_batches, rows_with_ids, stored
 
 WORDS, PERCENT = 5, 80
 #: Slots of the table that orders shingles by how common they are.
@@ -77,17 +77,24 @@ def summed(df: DataFrame, column: str, add: Callable[[np.ndarray, np.ndarray], n
     return arrays.treeReduce(add, depth=3) if arrays.getNumPartitions() else np.zeros(size, dtype=kind)
 
 
+def capped_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of two arrays of 16-bit numbers, the largest such number where it is larger."""
+    total = a + b
+    total[total < a] = 65_535
+    return total
+
+
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """How often the shingles of each slot come in the whole corpus, at most 65,535 times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        total = np.zeros(1 << SLOT_BITS, dtype=np.uint16)
         for batch in tx.slices(batches):
-            slots = np.concatenate(shingle_sets(batch.column("text"))) >> np.uint64(64 - SLOT_BITS)
-            total += np.bincount(slots.astype(np.int64), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["counts"])
+            slots, times = np.unique(np.concatenate(shingle_sets(batch.column("text"))) >> np.uint64(64 - SLOT_BITS), return_counts=True)
+            slots = slots.astype(np.int64)
+            total[slots] = capped_sum(total[slots], np.minimum(times, 65_535).astype(np.uint16))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
 
-    total = summed(few_tasks(docs.select("text")).mapInArrow(count, "counts binary"), "counts", np.add, np.float32, 1 << SLOT_BITS)
-    return np.minimum(total, 65_535).astype(np.uint16)
+    return summed(few_tasks(docs.select("text")).mapInArrow(count, "counts binary"), "counts", capped_sum, np.uint16, 1 << SLOT_BITS)
 
 
 def offered(n: Column, percent: int) -> Column:
@@ -199,7 +206,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int
                                               pa.array([set_key(s) for s in sets], pa.int64()), pa.array([parities(s) for s in sets], pa.list_(pa.int64()))],
                                              ["doc_id", "text_key", "n_shingles", "key", "parity"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("text_key", F.xxhash64("text"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").withColumn("text_key", F.xxhash64("text"))
     rows = stored(docs.mapInArrow(measure, "doc_id long, text_key long, n_shingles long, key long, parity array<long>"), "shingle-counts")
     one = rows.where("n_shingles > 0 and doc_id is not null").groupBy("key").agg(F.min_by(F.struct("doc_id", "text_key", "n_shingles", "parity"), "doc_id").alias("one"))
     classes = stored(one.select("key", F.col("one.doc_id").alias("first_id"), "one.text_key", "one.n_shingles", "one.parity"), "shingle-classes")

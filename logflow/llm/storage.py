@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 
 from logflow.session import checkpoint_root
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(texts: DataFrame, rows: int = 1000) -> DataFrame:
+    """``texts``, in a session that hands Python workers at most ``rows`` rows at a time.
+
+    A worker and its executor each hold a whole batch, and texts can be long.  The setting stays
+    in the session; a smaller one is left as it is.
+    """
+    conf = texts.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS)) <= rows:
+        conf.set(BATCH_ROWS, str(rows))
+    return texts
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the folder that ``spark.checkpoint.dir`` names and read it back.

@@ -56,7 +56,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     A null text becomes an empty one."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
-        batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
+        if batch.column(at).null_count:
+            batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
         ends = np.cumsum(pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:

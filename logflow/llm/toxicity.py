@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logflow.llm import text as tx
 from logflow.llm.labelled import labelled_sample
+from logflow.llm.storage import in_small_batches
 
 _END = np.zeros(256, dtype=bool)
 _END[[10, 33, 46, 63]] = True  # line feed ! . ?
@@ -104,7 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 0, held_out: int = 0,
     than others, out of those in ``min_docs`` documents of the sample or more.
     Without labels, the model finds nothing toxic.
     """
-    sample = labelled_sample(docs, labels, "toxic", sample_rows, folds, held_out)
+    sample = labelled_sample(in_small_batches(docs), labels, "toxic", sample_rows, folds, held_out)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches):
@@ -161,7 +162,7 @@ def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total),
                                               pa.ListArray.from_arrays(pa.array(2 * at, pa.int32()), pa.array(spans, pa.int32()))], ["doc_id", "score", "sentences"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double, sentences array<int>")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double, sentences array<int>")
 
 
 def without_toxic(docs: DataFrame, model: SentenceModel, threshold: float = 0.7) -> DataFrame:
@@ -172,4 +173,4 @@ def without_toxic(docs: DataFrame, model: SentenceModel, threshold: float = 0.7)
             if scores:
                 yield batch.filter(pa.array(np.concatenate(scores) < threshold))
 
-    return docs.mapInArrow(passed, docs.schema)
+    return in_small_batches(docs).mapInArrow(passed, docs.schema)
