@@ -19,6 +19,7 @@ pairs for each member, and no link between components is lost.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +72,23 @@ def few_tasks(df: DataFrame) -> DataFrame:
     return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def summed(df: DataFrame, column: str, add: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type, size: int) -> np.ndarray:
-    """Combine the arrays in a binary column, one for each task, on the way to the driver."""
-    arrays = df.rdd.map(lambda r: np.frombuffer(r[column], kind))
-    return arrays.treeReduce(add, depth=3) if arrays.getNumPartitions() else np.zeros(size, dtype=kind)
+def summed(df: DataFrame, add: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type, size: int) -> np.ndarray:
+    """Combine the arrays of one ``size`` in the only column of ``df``, which has one for each of its few tasks.
+
+    Tasks combine up to eight at a time until the driver can add up the rest.
+    """
+    name = df.columns[0]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = [np.frombuffer(value.as_buffer(), kind) for batch in batches for value in batch.column(0)]
+        if arrays:
+            yield pa.RecordBatch.from_arrays([pa.array([reduce(add, arrays).tobytes()])], [name])
+
+    left = df.sparkSession.sparkContext.defaultParallelism
+    while left > 8:
+        left = -(-left // 8)
+        df = df.repartition(left).mapInArrow(combine, df.schema)
+    return reduce(add, (np.frombuffer(row[0], kind) for row in df.collect()), np.zeros(size, dtype=kind))
 
 
 def capped_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -94,7 +108,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
             total[slots] = capped_sum(total[slots], np.minimum(times, 65_535).astype(np.uint16))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
 
-    return summed(few_tasks(docs.select("text")).mapInArrow(count, "counts binary"), "counts", capped_sum, np.uint16, 1 << SLOT_BITS)
+    return summed(few_tasks(docs.select("text")).mapInArrow(count, "counts binary"), capped_sum, np.uint16, 1 << SLOT_BITS)
 
 
 def offered(n: Column, percent: int) -> Column:
@@ -166,7 +180,7 @@ def sets_of(docs: DataFrame, text_keys: DataFrame) -> DataFrame:
             seen[batch.column(0).to_numpy() & mask] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(seen).tobytes()])], ["bits"])
 
-    bits = summed(few_tasks(text_keys).mapInArrow(mark, "bits binary"), "bits", np.bitwise_or, np.uint8, 1 << FILTER_BITS - 3)
+    bits = summed(few_tasks(text_keys).mapInArrow(mark, "bits binary"), np.bitwise_or, np.uint8, 1 << FILTER_BITS - 3)
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +225,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int
     one = rows.where("n_shingles > 0 and doc_id is not null").groupBy("key").agg(F.min_by(F.struct("doc_id", "text_key", "n_shingles", "parity"), "doc_id").alias("one"))
     classes = stored(one.select("key", F.col("one.doc_id").alias("first_id"), "one.text_key", "one.n_shingles", "one.parity"), "shingle-classes")
 
-    entries = first_columns(docs.where("doc_id is not null"), percent)
+    # Both uses of the entries read one exchange.
+    entries = first_columns(docs.where("doc_id is not null"), percent).where("gram is not null").repartition("gram")
     first = F.min(F.col("place") - offered(F.col("n"), percent))
     shared = (entries.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high"), first.alias("first"))
               .where("low <> high and first <= 0").select("gram"))
