@@ -24,12 +24,19 @@ def order_rejects_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovered(order_log_rejects(spark, data_dir))[0]
 
 
-def recover_into(rejects: DataFrame, orders_path: str, quarantine_path: str) -> None:
-    """Write recovered orders to a table and the others back to quarantine.  Both folders are
-    replaced as a whole, so a repeated run adds nothing."""
-    usable, rest = recovered(rejects)
-    usable.write.mode("overwrite").parquet(orders_path)
-    rest.write.mode("overwrite").parquet(quarantine_path)
+def recover_into(rejects: DataFrame, orders_path: str) -> None:
+    """Append the orders recovered from ``rejects`` to an orders table that doesn't have them yet.
+
+    A repeated run adds nothing.  What is still in quarantine is :func:`quarantined`.
+    """
+    usable = recovered(rejects)[0]
+    known = rejects.sparkSession.read.schema(usable.schema).parquet(orders_path).select("partition", "offset")
+    usable.join(known, ["partition", "offset"], "left_anti").write.mode("append").parquet(orders_path)
+
+
+def quarantined(rejects: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rejected records that no order has been recovered from."""
+    return rejects.join(orders.select("partition", "offset"), ["partition", "offset"], "left_anti")
 
 
 def parked(orders: DataFrame, versions: DataFrame, bucket_seconds: int = ASOF_BUCKET_SECONDS) -> DataFrame:

@@ -21,6 +21,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType(), True),
 ])
 
+#: A log that also numbers the micro-batch that delivered each record.
+BATCHED_LOG_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("batch", T.LongType())])
+
 #: Names of the logs the jobs read.
 ORDER_LOG = "order_log"
 STORE_LOG = "store_log"
@@ -40,15 +43,20 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log_path(data_dir, name))
 
 
-def read_log_stream(spark: SparkSession, source_dir: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                    schema: T.StructType = LOG_SCHEMA) -> DataFrame:
     """Read a folder of log files as a stream, one or more files per micro-batch."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
 
 
+def read_batched_log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a log that numbers its batches as a stream."""
+    return read_log_stream(spark, source_dir, max_files_per_trigger, BATCHED_LOG_SCHEMA)
+
+
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record: rows equal in ``(partition, offset)`` are copies.
 

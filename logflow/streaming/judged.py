@@ -49,8 +49,8 @@ class WindowedOrders:
         self.parts = KeyedTable(spark, f"{state_dir}/parts", columns(*WINDOW_KEY, "window_end", "partition", "chunk", "order_count", "revenue", "last_time"),
                                 [*WINDOW_KEY, "partition", "chunk"], by=["location_id"], buckets=buckets)
 
-    def add(self, log: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a batch of the raw log; returns the keys of all windows whose orders changed."""
+    def take_in(self, log: DataFrame, batch_id: int) -> DataFrame:
+        """Keep a batch of the raw log; returns all chunks with the largest times before them, now and before the batch."""
         decoded = (O.decode_orders(log.where(F.col("value").isNotNull()).select(*LOG_SCHEMA.fieldNames()))
                    .where(F.col("reason").isNull() & F.col("location_id").isNotNull())
                    .withColumns({"chunk": offset_chunk("offset", self.chunk_size), "arrived": F.lit(batch_id).cast("long")}))
@@ -64,15 +64,28 @@ class WindowedOrders:
         chunks = (self.tops.read(batch_id).join(added, CHUNK_ID, "full").withColumn("now", F.greatest("top", "added"))
                   .withColumns({"carry": F.max("now").over(before), "old_carry": F.max("top").over(before)})).persist()
         self.tops.write(chunks.where("added is not null").select(*CHUNK_ID, F.col("now").alias("top")), batch_id)
-        again = chunks.where("added is not null or not carry <=> old_carry").select(*CHUNK_ID, "carry", "old_carry")
+        return chunks
 
+    def _judged(self, chunks: DataFrame, batch_id: int) -> DataFrame:
+        """The orders in ``chunks`` with the stream time at them, now and before the batch."""
         so_far = Window.partitionBy(*CHUNK_ID).orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        old = F.col("arrived") < batch_id
-        orders = (self.orders.read(batch_id + 1, of=again).join(again, CHUNK_ID)
-                  .withColumns({"time": F.greatest("carry", F.max("event_time").over(so_far)),
-                                "old_time": F.greatest("old_carry", F.max(F.when(old, F.col("event_time"))).over(so_far)),
-                                "window": F.window("event_time", O.ORDER_WINDOW)}))
-        end = F.col("window.end")
+        again = chunks.select(*CHUNK_ID, "carry", "old_carry")
+        earlier = F.when(F.col("arrived") < batch_id, F.col("event_time"))
+        return (self.orders.read(batch_id + 1, of=again).join(again, CHUNK_ID)
+                .withColumns({"time": F.greatest("carry", F.max("event_time").over(so_far)),
+                              "old_time": F.greatest("old_carry", F.max(earlier).over(so_far)),
+                              "window": F.window("event_time", O.ORDER_WINDOW)}))
+
+    def late(self, chunks: DataFrame, batch_id: int) -> DataFrame:
+        """``partition, offset`` of the orders that a batch brought too late for their window; ``chunks`` comes from :meth:`take_in`."""
+        return (self._judged(chunks.where("added is not null"), batch_id)
+                .where((F.col("arrived") == batch_id) & ~counted_in(F.col("window.end"), F.col("time"))).select("partition", "offset"))
+
+    def add(self, log: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch of the raw log; returns the keys of all windows whose orders changed."""
+        chunks = self.take_in(log, batch_id)
+        orders = self._judged(chunks.where("added is not null or not carry <=> old_carry"), batch_id)
+        old, end = F.col("arrived") < batch_id, F.col("window.end")
 
         def total(counts) -> F.Column:
             one = lambda value: F.when(counts, value)

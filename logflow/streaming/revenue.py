@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.joins import ASOF_BUCKET_SECONDS, asof_join
 from ..plans import orders as O
 from ..plans import stores as S
-from ..sources.logs import LOG_SCHEMA, read_log_stream
+from ..sources.logs import LOG_SCHEMA, read_batched_log_stream, read_log_stream
 from .asof import STORE_VERSIONS
 from .judged import TOTALS, WINDOW_KEY, WindowedOrders
 from .keyed import KeyedTable
@@ -31,7 +31,6 @@ from .runner import start
 from .tables import DELETED, write_batch
 
 REVENUE_OUT = T.StructType(TOTALS.fields[:6] + [T.StructField(c, T.StringType()) for c in S.STORE_COLUMNS])
-BATCH_ORDERS = T.StructType([*LOG_SCHEMA.fields, T.StructField("batch", T.LongType())])
 
 
 def _output(spark: SparkSession, out_dir: str, buckets: int = 16) -> KeyedTable:
@@ -77,12 +76,11 @@ def read_store_windowed_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_batch_revenue(spark: SparkSession, order_dir: str, store_log: DataFrame, out_dir: str, checkpoint_dir: str,
-                        chunk_size: int = 1 << 17, buckets: int = 16, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                        chunk_size: int = 1 << 17, buckets: int = 16, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """The same job over an orders log that numbers its batches, with all of ``store_log`` known from the start.
 
-    Each file of ``order_dir`` is one batch.
+    A micro-batch must hold the files of one batch of ``order_dir``.
     """
-    reader = spark.readStream.schema(BATCH_ORDERS).option("maxFilesPerTrigger", str(max_files_per_trigger))
     windowed, output = WindowedOrders(spark, f"{out_dir}/state", chunk_size, buckets), _output(spark, out_dir, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +92,7 @@ def start_batch_revenue(spark: SparkSession, order_dir: str, store_log: DataFram
         windows.unpersist()
         raw.unpersist()
 
-    return start(reader.parquet(order_dir), on_batch, checkpoint_dir, "store_windowed_revenue_rows")
+    return start(read_batched_log_stream(spark, order_dir, max_files_per_trigger), on_batch, checkpoint_dir, "store_windowed_revenue_rows")
 
 
 def read_revenue_changes(spark: SparkSession, out_dir: str) -> DataFrame:
