@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -48,10 +48,20 @@ def _curve(a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
     return hilbert_index([a, b, c])
 
 
-def leading_bytes(value: Column) -> Column:
-    """The first seven bytes of a string as a number that sorts as the string does; null is 0."""
-    raw = F.substring(F.concat(F.encode(F.coalesce(value, F.lit("")), "UTF-8"), F.unhex(F.lit("00" * 7))), 1, 7)
-    return F.conv(F.hex(raw), 16, 10).cast("long")
+def by_value(df: DataFrame, column: str, bits: int = BITS) -> DataFrame:
+    """Replace text by one of ``2**bits`` steps.  Whole values in their order are cut into steps of about as many
+    rows each; all rows of a value are on the step where the value starts."""
+    values = df.groupBy(column).agg(F.count("*").alias("rows"))
+    laid = stored(values.repartitionByRange(column).withColumn("part", F.spark_partition_id()), "shard-values")
+    total, starts = 0, []
+    for part, rows in sorted(laid.groupBy("part").agg(F.sum("rows")).collect()):  # one row for each partition
+        starts.append((part, total))
+        total += rows
+    earlier = Window.partitionBy("part").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("before") + F.coalesce(F.sum("rows").over(earlier), F.lit(0))
+    steps = (laid.join(F.broadcast(df.sparkSession.createDataFrame(starts, "part int, before long")), "part")
+             .select(column, F.floor(before * (1 << bits) / max(total, 1)).cast("int").alias("step")))
+    return df.join(steps, column).drop(column).withColumnRenamed("_step", column)
 
 
 def quantised(df: DataFrame, columns: list[str], bits: int = BITS) -> DataFrame:
@@ -78,8 +88,8 @@ def hilbert_shards(docs: DataFrame, shards: int) -> DataFrame:
     """
     raw = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = stored(docs.select("doc_id", (F.octet_length(raw) + 16).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"),
-                              leading_bytes(F.col("lang")).alias("by_lang"), leading_bytes(F.col("source")).alias("by_source")), "shard-sizes")
-    cells = quantised(rows.withColumn("by_size", F.col("size")), ["by_lang", "by_source", "by_size"])
+                              F.coalesce("lang", F.lit("")).alias("by_lang"), F.coalesce("source", F.lit("")).alias("by_source")), "shard-sizes")
+    cells = quantised(by_value(by_value(rows, "by_lang"), "by_source").withColumn("by_size", F.col("size")), ["by_size"])
     order = ["curve", "size", "text_crc32", "tie", "doc_id"]
     placed = (cells.select("doc_id", "size", "text_crc32", _curve("by_lang", "by_source", "by_size").alias("curve"),
                            F.xxhash64("doc_id").alias("tie"))

@@ -178,6 +178,12 @@ def test_shards_are_even(docs, nothing, texts):
     assert sharding.hilbert_shards(nothing, 4).count() == 0
 
 
+def test_sources_that_begin_alike_are_told_apart(spark):
+    names = [f"https://example.org/{i}" for i in range(4)]
+    steps = {r.source: r.cell for r in sharding.by_value(spark.createDataFrame([(n, n) for n in names * 5], "source string, cell string"), "cell", bits=3).collect()}
+    assert steps == {n: 2 * i for i, n in enumerate(names)}
+
+
 def test_curve_visits_neighbours():
     import pandas as pd
 
