@@ -60,7 +60,7 @@ def by_value(df: DataFrame, column: str, bits: int = BITS) -> DataFrame:
     earlier = Window.partitionBy("part").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("before") + F.coalesce(F.sum("rows").over(earlier), F.lit(0))
     steps = (laid.join(F.broadcast(df.sparkSession.createDataFrame(starts, "part int, before long")), "part")
-             .select(column, F.floor(before * (1 << bits) / max(total, 1)).cast("int").alias("step")))
+             .select(column, F.floor(before * (1 << bits) / max(total, 1)).cast("int").alias("_step")))
     return df.join(steps, column).drop(column).withColumnRenamed("_step", column)
 
 
