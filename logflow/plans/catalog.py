@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import alphabet, greetings, orders, reports, stores, words
+from . import alphabet, forecast, greetings, orders, recovery, reports, stores, words
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,6 +38,11 @@ JOBS: dict[str, Job] = {
     "item_sales_by_state_day": reports.item_sales_by_state_day,
     "item_pairs_bought_together": reports.item_pairs_bought_together,
     "log_intake_audit": reports.log_intake_audit,
+    "store_sales_report": reports.store_sales_report,
+    "store_demand_forecast": forecast.store_demand_forecast,
+    # orders left out elsewhere
+    "order_rejects_recovered": recovery.order_rejects_recovered,
+    "parked_orders": recovery.parked_orders,
     # stores changelog
     "store_log_decode": stores.store_log_decode,
     "store_log_rejects": stores.store_log_rejects,
@@ -57,12 +62,14 @@ JOBS: dict[str, Job] = {
     "word_concat_by_key": words.word_concat_by_key,
     "word_set_by_key": words.word_set_by_key,
     "word_distinct_count_approx": words.word_distinct_count_approx,
+    "word_distinct_trailing_week": words.word_distinct_trailing_week,
     "word_tumbling_counts": words.word_tumbling_counts,
     "word_hopping_counts": words.word_hopping_counts,
     "word_sliding_counts": words.word_sliding_counts,
     "late_word_records": words.late_word_records,
     # abbreviations and descriptions
     "alphabet_word_table_join": alphabet.alphabet_word_table_join,
+    "alphabet_word_join_changelog": alphabet.alphabet_word_join_changelog,
     "abbreviation_asof_description": alphabet.abbreviation_asof_description,
     "abbreviation_global_lookup": alphabet.abbreviation_global_lookup,
     "abbreviation_interval_join": alphabet.abbreviation_interval_join,
