@@ -54,7 +54,7 @@ class KeyedTable:
         full = T.StructType([*self.schema.fields, T.StructField(DELETED, T.BooleanType()), T.StructField(WRITTEN, T.LongType()), T.StructField(BUCKET, T.IntegerType())])
         if not runs:
             return self.spark.createDataFrame([], full)
-        rows = self.spark.read.schema(full).option("basePath", self.root).parquet(*[f"{self.root}/run={a}-{b}" for a, b in runs])
+        rows = self.spark.read.schema(full).option("basePath", self.root).parquet(*[f"{self.root}/run={a}-{b}" for a, b in runs]).select(*full.fieldNames())
         return rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
