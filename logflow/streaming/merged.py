@@ -8,6 +8,8 @@ rows.  The batch is written to a folder of its own; repeated, it replaces that f
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +41,7 @@ def append_records(rows: DataFrame, log_dir: str, batch_id: int, order: Sequence
     earlier = Window.partitionBy("partition").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each task that wrote, and one for each partition of the log.
     starts = counts.join(ends, "partition", "left").withColumn("_from", F.coalesce("_from", F.lit(0)) + F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    starts = starts.persist()
+    starts = starts.coalesce(1).persist()
     place = F.row_number().over(Window.partitionBy("partition", "_part").orderBy(*order))
     numbered = staged.join(F.broadcast(starts), ["partition", "_part"]).withColumn("offset", F.col("_from") + place - 1)
     write_batch(numbered.select("offset", *columns), f"{log_dir}/records", batch_id)
@@ -47,6 +49,18 @@ def append_records(rows: DataFrame, log_dir: str, batch_id: int, order: Sequence
     starts.unpersist()
 
 
+def _new_records(batch: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
+    """The records of a batch that earlier batches didn't bring, once each.
+
+    The log itself tells what it holds.  Only the ranges of offsets that the batch spans are read.
+    """
+    spans = batch.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()  # one row for each partition of the source
+    near = reduce(or_, [(F.col("source_partition") == s.partition) & F.col("source_offset").between(s.first, s.last) for s in spans], F.lit(False))
+    held = read_append_table(batch.sparkSession, f"{log_dir}/records", MERGED, batch_id).where(near)
+    return batch.dropDuplicates(["partition", "offset"]).join(
+        held.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset")), ["partition", "offset"], "left_anti")
+
+
 def start_merged_log(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge all partitions of a log into partition 0 of a new one.
@@ -55,12 +69,11 @@ def start_merged_log(spark: SparkSession, source_dir: str, log_dir: str, checkpo
     to them, so that each partition keeps its own order.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        timed = with_stream_time(by_log_chunk(batch), ["partition"], "timestamp", out_col="turn").drop(CHUNK)
+        timed = with_stream_time(by_log_chunk(_new_records(batch, log_dir, batch_id)), ["partition"], "timestamp", out_col="turn").drop(CHUNK)
         rows = timed.select("key", "value", "timestamp", "batch", "turn", F.lit(0).alias("partition"), F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
         append_records(rows, log_dir, batch_id, ["turn", "source_partition", "source_offset"])
 
-    stream = read_batched_log_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["partition", "offset"])
-    return start(stream, on_batch, checkpoint_dir, "merged_log", available_now=available_now)
+    return start(read_batched_log_stream(spark, source_dir, max_files_per_trigger), on_batch, checkpoint_dir, "merged_log", available_now=available_now)
 
 
 def read_merged_log(spark: SparkSession, log_dir: str) -> DataFrame:

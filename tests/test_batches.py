@@ -8,12 +8,13 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from logflow.operators.folds import Fold
 from logflow.plans import orders
-from logflow.sources.logs import BATCHED_LOG_SCHEMA, LOG_SCHEMA
+from logflow.sources.logs import BATCHED_LOG_SCHEMA, LOG_SCHEMA, read_log_stream
 from logflow.streaming import audit, merged, payouts, positions, revenue
-from logflow.streaming.runner import run_until_done
+from logflow.streaming.runner import run_until_done, start
 
 from .frames import spark_rows
 from .logs import at, log_rows, write_logs
@@ -159,3 +160,20 @@ def test_revenue_changes(spark, batches, done, tmp_path):
         assert removed == set(before) - set(after)
         assert {r[:3]: r for r in spark_rows(changes.where(f"batch = {n} and not removed"), columns)} == {k: r for k, r in after.items() if before.get(k) != r}
         before = after
+
+
+def test_small_batches_run_few_tasks(spark, tmp_path):
+    write_logs(spark, tmp_path, {"source": [("k", "v", 1)]})
+    partitions = []
+    on_batch = lambda batch, _: partitions.append(len(batch.groupBy("key").count().select(F.spark_partition_id()).rdd.glom().collect()))
+    run_until_done(start(read_log_stream(spark, f"{tmp_path}/source.parquet").dropDuplicates(["partition", "offset"]), on_batch, f"{tmp_path}/checkpoint", "small"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4" and partitions == [1]
+
+
+def test_merged_log_takes_a_record_once_over_restarts(spark, tmp_path):
+    path = lambda name: str(tmp_path / name)
+    for number, offsets in enumerate([[5, 6, 6], [6, 1, 7], [5, 6, 7]]):  # made up: records that arrive again
+        spark.createDataFrame([("k", "v", at(o), 0, o, number) for o in offsets], BATCHED_LOG_SCHEMA).write.mode("append").parquet(path("source"))
+        run_until_done(merged.start_merged_log(spark, path("source"), path("log"), path("checkpoint")))
+    rows = merged.read_merged_log(spark, path("log")).orderBy("offset").collect()
+    assert [(r.offset, r.source_offset, r.batch) for r in rows] == [(0, 5, 0), (1, 6, 0), (2, 1, 1), (3, 7, 1)]
