@@ -21,7 +21,7 @@ from ..operators.windows import counted_in
 from ..plans import orders as O
 from ..sources.logs import LOG_SCHEMA
 from .keyed import KeyedTable
-from .tables import DELETED
+from .tables import DELETED, persisted
 
 CHUNK_ID = ["partition", "order_type", "chunk"]
 WINDOW_KEY = ["order_type", "location_id", "window_start"]
@@ -54,15 +54,15 @@ class WindowedOrders:
         decoded = (O.decode_orders(log.where(F.col("value").isNotNull()).select(*LOG_SCHEMA.fieldNames()))
                    .where(F.col("reason").isNull() & F.col("location_id").isNotNull())
                    .withColumns({"chunk": offset_chunk("offset", self.chunk_size), "arrived": F.lit(batch_id).cast("long")}))
-        decoded = decoded.select(*self.orders.schema.fieldNames()).dropDuplicates(["partition", "offset"]).persist()
+        decoded = persisted(decoded.select(*self.orders.schema.fieldNames()).dropDuplicates(["partition", "offset"]))
         known = self.orders.read(batch_id, of=decoded).select("partition", "offset")
         self.orders.write(decoded.join(known, ["partition", "offset"], "left_anti"), batch_id)
         decoded.unpersist()
 
         added = self.orders.written(batch_id).groupBy(*CHUNK_ID).agg(F.max("event_time").alias("added"))
         before = Window.partitionBy("partition", "order_type").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-        chunks = (self.tops.read(batch_id).join(added, CHUNK_ID, "full").withColumn("now", F.greatest("top", "added"))
-                  .withColumns({"carry": F.max("now").over(before), "old_carry": F.max("top").over(before)})).persist()
+        chunks = persisted(self.tops.read(batch_id).join(added, CHUNK_ID, "full").withColumn("now", F.greatest("top", "added"))
+                           .withColumns({"carry": F.max("now").over(before), "old_carry": F.max("top").over(before)}))
         self.tops.write(chunks.where("added is not null").select(*CHUNK_ID, F.col("now").alias("top")), batch_id)
         return chunks
 

@@ -20,7 +20,7 @@ from ..operators.scan import CHUNK
 from ..operators.windows import by_log_chunk, with_stream_time
 from ..sources.logs import LOG_SCHEMA, read_batched_log_stream
 from .runner import start
-from .tables import read_append_table, write_batch
+from .tables import persisted, read_append_table, write_batch
 
 ENDS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("next_offset", T.LongType())])
 SOURCE = [T.StructField("batch", T.LongType()), T.StructField("source_partition", T.IntegerType()), T.StructField("source_offset", T.LongType())]
@@ -41,7 +41,7 @@ def append_records(rows: DataFrame, log_dir: str, batch_id: int, order: Sequence
     earlier = Window.partitionBy("partition").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each task that wrote, and one for each partition of the log.
     starts = counts.join(ends, "partition", "left").withColumn("_from", F.coalesce("_from", F.lit(0)) + F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    starts = starts.coalesce(1).persist()
+    starts = persisted(starts)
     place = F.row_number().over(Window.partitionBy("partition", "_part").orderBy(*order))
     numbered = staged.join(F.broadcast(starts), ["partition", "_part"]).withColumn("offset", F.col("_from") + place - 1)
     write_batch(numbered.select("offset", *columns), f"{log_dir}/records", batch_id)

@@ -15,6 +15,7 @@ from logflow.plans import orders
 from logflow.sources.logs import BATCHED_LOG_SCHEMA, LOG_SCHEMA, read_log_stream
 from logflow.streaming import audit, merged, payouts, positions, revenue
 from logflow.streaming.runner import run_until_done, start
+from logflow.streaming.tables import persisted
 
 from .frames import spark_rows
 from .logs import at, log_rows, write_logs
@@ -177,3 +178,11 @@ def test_merged_log_takes_a_record_once_over_restarts(spark, tmp_path):
         run_until_done(merged.start_merged_log(spark, path("source"), path("log"), path("checkpoint")))
     rows = merged.read_merged_log(spark, path("log")).orderBy("offset").collect()
     assert [(r.offset, r.source_offset, r.batch) for r in rows] == [(0, 5, 0), (1, 6, 0), (2, 1, 1), (3, 7, 1)]
+
+
+def test_kept_rows_have_partitions_by_size(spark):
+    counts = persisted(spark.range(100).groupBy("id").count())
+    try:
+        assert counts.count() == 100 and len(counts.rdd.glom().collect()) == 1
+    finally:
+        counts.unpersist()
