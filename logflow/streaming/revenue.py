@@ -28,7 +28,7 @@ from .asof import STORE_VERSIONS
 from .judged import TOTALS, WINDOW_KEY, WindowedOrders
 from .keyed import KeyedTable
 from .runner import start
-from .tables import DELETED, write_batch
+from .tables import DELETED, persisted, write_batch
 
 REVENUE_OUT = T.StructType(TOTALS.fields[:6] + [T.StructField(c, T.StringType()) for c in S.STORE_COLUMNS])
 
@@ -85,7 +85,7 @@ def start_batch_revenue(spark: SparkSession, order_dir: str, store_log: DataFram
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         raw = batch.persist()
-        windows = windowed.add(raw, batch_id).persist()
+        windows = persisted(windowed.add(raw, batch_id))
         rows = O.with_store_asof(windowed.totals(windows, batch_id), store_log, "last_time")
         output.replace(windows, rows.select(*REVENUE_OUT.fieldNames()), batch_id)
         write_batch(raw.agg(F.max("batch").alias("batch")), f"{out_dir}/batches", batch_id)
