@@ -26,7 +26,7 @@ from ..sources.logs import keyed_values, read_log_stream
 from .judged import TOTALS, WINDOW_KEY, WindowedOrders
 from .keyed import KeyedTable
 from .runner import start
-from .tables import read_append_table, read_state, read_upsert_table, upsert_rows, write_batch
+from .tables import persisted, read_append_table, read_state, read_upsert_table, upsert_rows, write_batch
 
 PARTITION_TIME = T.StructType([T.StructField("partition", T.IntegerType()),
                                T.StructField("stream_time", T.TimestampType())])
@@ -214,8 +214,8 @@ def start_store_windowed_order_count(spark: SparkSession, source_dir: str, out_d
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         changed = windowed.add(batch, batch_id)
-        windows = changed.unionByName(read_state(spark, open_dir, open_windows, batch_id)).distinct().persist()
-        totals = windowed.totals(windows, batch_id).join(F.broadcast(windowed.clocks(batch_id)), "order_type").persist()
+        windows = persisted(changed.unionByName(read_state(spark, open_dir, open_windows, batch_id)).distinct())
+        totals = persisted(windowed.totals(windows, batch_id).join(F.broadcast(windowed.clocks(batch_id)), "order_type"))
         output.replace(windows, totals.where("window_end <= clock").select(*ORDER_WINDOWS.fieldNames()), batch_id)
         write_batch(totals.where("window_end > clock").select(*WINDOW_KEY), open_dir, batch_id)
         totals.unpersist()
