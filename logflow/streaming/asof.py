@@ -32,7 +32,7 @@ from ..plans import stores as S
 from ..sources.logs import read_log_stream
 from .keyed import KeyedTable
 from .runner import start
-from .tables import DELETED, upsert_rows
+from .tables import DELETED, persisted, upsert_rows
 
 SIDE = "_side"
 
@@ -70,7 +70,7 @@ def start_asof_stream(spark: SparkSession, stream_dir: str, table_dir: str, out_
             earliest = history.written(batch_id).groupBy(F.col("key").alias(event_key)).agg(F.min("timestamp").alias("_since"))
             revisited = (events.read(batch_id, of=earliest).join(earliest, event_key)
                          .where(F.col(event_time) >= F.col("_since")).drop("_since"))
-            affected = events.written(batch_id).drop(DELETED).unionByName(revisited).dropDuplicates(["partition", "offset"]).persist()
+            affected = persisted(events.written(batch_id).drop(DELETED).unionByName(revisited).dropDuplicates(["partition", "offset"]))
             versions = history.read(batch_id + 1, of=affected.select(F.col(event_key).alias("key")))
             matched = asof_join(affected, versions, [(event_key, "key")], event_time, "timestamp", "offset",
                                 "v", bucket_seconds)
