@@ -58,7 +58,7 @@ def start_store_windowed_revenue(spark: SparkSession, order_dir: str, store_dir:
             since = history.written(batch_id).groupBy(F.col("key").alias("location_id")).agg(F.min("timestamp").alias("since"))
             parts = windowed.parts.read(batch_id + 1, of=since)
             moved = parts.join(since, "location_id").where(F.col("last_time") >= F.col("since")).select(*WINDOW_KEY)
-            windows = changed.unionByName(moved).distinct().persist()
+            windows = persisted(changed.unionByName(moved).distinct())
             totals = windowed.totals(windows, batch_id)
             known = history.read(batch_id + 1, of=windows.select(F.col("location_id").alias("key")))
             matched = asof_join(totals, known, [("location_id", "key")], "last_time", "timestamp", "offset", "v", bucket_seconds)
