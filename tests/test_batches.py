@@ -181,7 +181,7 @@ def test_merged_log_takes_a_record_once_over_restarts(spark, tmp_path):
 
 
 def test_kept_rows_have_partitions_by_size(spark):
-    counts = persisted(spark.range(100).groupBy("id").count())
+    counts = persisted(spark.range(100).groupBy((F.col("id") * 3).alias("key")).count())
     try:
         assert counts.count() == 100 and len(counts.rdd.glom().collect()) == 1
     finally:
