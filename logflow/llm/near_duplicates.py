@@ -18,7 +18,7 @@ pairs for each member, and no link between components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -33,8 +33,12 @@ from logflow.llm.storage import in_small_batches, rows_with_ids, stored
 WORDS, PERCENT = 5, 80
 #: Slots of the table that orders shingles by how common they are.
 SLOT_BITS = 22
-#: Bits of a set's parity map, and of the filter for texts whose sets are compared.
-PARITY_BITS, FILTER_BITS = 1024, 25
+#: Parts of that table, so that no single value is large.
+PIECES = 128
+#: Bits of the parity map of a set with at most as many shingles; larger sets have larger maps.
+PARITY_BITS = 1024
+#: Bytes of text that a task cuts into shingles at a time.
+BLOCK_BYTES = 1 << 18
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -61,34 +65,26 @@ def set_key(shingles: np.ndarray) -> int:
 def parities(shingles: np.ndarray) -> np.ndarray:
     """For each slot, whether an odd number of the set's shingles fall into it, as 64-bit words.
 
-    Two maps differ in at most as many bits as the sets differ in shingles.
+    Two maps differ in at most as many bits as the sets differ in shingles.  A map has a power
+    of two of slots, at least as many as the set has shingles.
     """
-    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    slots = max(PARITY_BITS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else PARITY_BITS
+    odd = np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def few_tasks(df: DataFrame) -> DataFrame:
-    """``df`` in as many partitions as the cluster runs at once, for tasks that each return an array of fixed size."""
-    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+def apart(a: str, b: str) -> str:
+    """In how many bits the parity maps in columns ``a`` and ``b`` differ, the larger one folded to the size of the other."""
+    size = f"least(size({a}), size({b}))"
+    folded = [f"""aggregate(sequence(0, int(size({m}) / {size}) - 1), array_repeat(0L, {size}),
+                  (total, i) -> zip_with(total, slice({m}, i * {size} + 1, {size}), (x, y) -> x ^ y))""" for m in (a, b)]
+    differ = "aggregate(zip_with({}, {}, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
+    return f"if(size({a}) = size({b}), {differ.format(a, b)}, {differ.format(*folded)})"
 
 
-def summed(df: DataFrame, add: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type, size: int) -> np.ndarray:
-    """Combine the arrays of one ``size`` in the only column of ``df``, which has one for each of its few tasks.
-
-    Tasks combine up to eight at a time until the driver can add up the rest.
-    """
-    name = df.columns[0]
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = [np.frombuffer(value.as_buffer(), kind) for batch in batches for value in batch.column(0)]
-        if arrays:
-            yield pa.RecordBatch.from_arrays([pa.array([reduce(add, arrays).tobytes()])], [name])
-
-    left = df.sparkSession.sparkContext.defaultParallelism
-    while left > 8:
-        left = -(-left // 8)
-        df = df.repartition(left).mapInArrow(combine, df.schema)
-    return reduce(add, (np.frombuffer(row[0], kind) for row in df.collect()), np.zeros(size, dtype=kind))
+def alike(percent: int) -> str:
+    """Whether the parity maps of two sets that meet in a column leave room for a link."""
+    return f"{apart('parity', 'other_parity')} * {100 + percent} <= (n + other_n) * {100 - percent}"
 
 
 def capped_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -100,15 +96,27 @@ def capped_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """How often the shingles of each slot come in the whole corpus, at most 65,535 times."""
+    schema = "piece int, counts binary"
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, dtype=np.uint16)
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, limit=BLOCK_BYTES):
             slots, times = np.unique(np.concatenate(shingle_sets(batch.column("text"))) >> np.uint64(64 - SLOT_BITS), return_counts=True)
             slots = slots.astype(np.int64)
             total[slots] = capped_sum(total[slots], np.minimum(times, 65_535).astype(np.uint16))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+        for piece, counts in enumerate(np.split(total, PIECES)):
+            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([counts.tobytes()])], ["piece", "counts"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = reduce(capped_sum, (np.frombuffer(value.as_buffer(), np.uint16) for value in parts["counts"]))
+        return pa.table({"piece": parts["piece"][:1], "counts": pa.array([total.tobytes()])})
 
-    return summed(few_tasks(docs.select("text")).mapInArrow(count, "counts binary"), capped_sum, np.uint16, 1 << SLOT_BITS)
+    # As many tasks as the cluster runs at once: each returns a whole table.
+    tasks = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    total = np.zeros((PIECES, (1 << SLOT_BITS) // PIECES), dtype=np.uint16)
+    for row in tasks.mapInArrow(count, schema).groupBy("piece").applyInArrow(add, schema).toLocalIterator():
+        total[row.piece] = np.frombuffer(row.counts, np.uint16)
+    return total.ravel()
 
 
 def offered(n: Column, percent: int) -> Column:
@@ -122,7 +130,7 @@ def first_columns(docs: DataFrame, percent: int) -> DataFrame:
     counts = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))  # two bytes for each slot
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, limit=BLOCK_BYTES):
             sets = {set_key(s): s for s in shingle_sets(batch.column("text")) if len(s)}
             grams = []
             for s in sets.values():
@@ -162,36 +170,19 @@ def still_possible(columns: DataFrame, percent: int) -> DataFrame:
 def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs whose parity maps leave room for a link, with the sets' text keys."""
     side = lambda name: classes.select(F.col("key").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n_shingles", "parity", "text_key")))
-    apart = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     most = (F.col("a_n_shingles") + F.col("b_n_shingles")) * (100 - percent)
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(apart * (100 + percent) <= most).select("a", "b", "a_text_key", "b_text_key")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(F.expr(apart("a_parity", "b_parity")) * (100 + percent) <= most).select("a", "b", "a_text_key", "b_text_key")
 
 
 def sets_of(docs: DataFrame, text_keys: DataFrame) -> DataFrame:
-    """``key, grams`` of the texts whose ``text_key`` is wanted, and of a few more.
-
-    A bit map of fixed size keeps other texts from being cut into shingles and shuffled.
-    """
-    mask = (1 << FILTER_BITS) - 1
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << FILTER_BITS, dtype=bool)
-        for batch in batches:
-            seen[batch.column(0).to_numpy() & mask] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(seen).tobytes()])], ["bits"])
-
-    bits = summed(few_tasks(text_keys).mapInArrow(mark, "bits binary"), np.bitwise_or, np.uint8, 1 << FILTER_BITS - 3)
-    wanted = docs.sparkSession.sparkContext.broadcast(bits)
-
+    """``key, grams`` of the texts whose ``text_key`` is wanted."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.column("text_key").to_numpy() & mask
-            known = (wanted.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1
-            for part in tx.slices([batch.filter(pa.array(known.astype(bool)))]):
-                sets = {set_key(s): s for s in shingle_sets(part.column("text"))}
-                yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([s.view(np.int64) for s in sets.values()], pa.list_(pa.int64()))], ["key", "grams"])
+        for batch in tx.slices(batches, limit=BLOCK_BYTES):
+            sets = {set_key(s): s for s in shingle_sets(batch.column("text"))}
+            yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([s.view(np.int64) for s in sets.values()], pa.list_(pa.int64()))], ["key", "grams"])
 
-    return docs.select("text", "text_key").mapInArrow(cut, "key long, grams array<long>").dropDuplicates(["key"])
+    wanted = docs.join(text_keys, "text_key", "left_semi").select("text")
+    return wanted.mapInArrow(cut, "key long, grams array<long>").dropDuplicates(["key"])
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -214,7 +205,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int
     smallest ``doc_id`` that links lead to, and a hash of the text.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, limit=BLOCK_BYTES):
             sets = shingle_sets(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([set_key(s) for s in sets], pa.int64()), pa.array([parities(s) for s in sets], pa.list_(pa.int64()))],
@@ -241,12 +232,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, leader_rounds: int
         else:
             sizes = members.groupBy("gram", "component").count()
             largest = sizes.groupBy("gram").agg(F.max_by("component", "count").alias("largest"))
-            members = members.join(largest, "gram")
-            others = members.where("component <> largest").select("gram", entry.alias("other")).select("gram", "other.*")
+            members = members.join(largest, "gram").join(classes.select("key", "parity"), "key")
+            others = members.where("component <> largest").select("gram", entry.alias("other"), F.col("parity").alias("other_parity")).select("gram", "other.*", "other_parity")
             # Two sets outside the largest component meet from both sides; one of them counts.
-            pairs = still_possible(shared_columns(members, others, percent, "component = largest or key < other"), percent)
+            # Sets that share no more than a passage differ in too many parities to become a pair.
+            pairs = still_possible(shared_columns(members, others, percent, f"(component = largest or key < other) and {alike(percent)}"), percent)
         pairs = stored(possible(pairs, classes, percent), "near-pairs")
-        sets = sets_of(docs, pairs.select(F.explode(F.array("a_text_key", "b_text_key"))).distinct())
+        sets = sets_of(docs, pairs.select(F.explode(F.array("a_text_key", "b_text_key")).alias("text_key")).distinct())
         found = stored(linked(pairs, stored(sets, "shingle-sets"), percent), "near-links")
         links = found if links is None else links.unionByName(found)
         names = components(links)

@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,26 @@ def test_common_passages_pair_no_documents(spark):
     assert pairs.count() < 60
 
 
+def test_sets_that_share_a_passage_differ_in_parities(spark):
+    """Texts that begin alike meet in a column, and their parity maps keep them apart there."""
+    docs = table(spark, {i: sentence(9, 40) + " " + sentence(200 + i, 60) for i in range(40)})
+    maps = {near_duplicates.set_key(s): near_duplicates.parities(s).tolist() for r in docs.collect() for s in near_duplicates.shingle_sets(pa.array([r.text]))}
+    rows = [(1, key, 96, 1, key, parity) for key, parity in maps.items()]
+    members = spark.createDataFrame(rows, "gram long, key long, n int, place int, component long, parity array<long>")
+    others = members.selectExpr("gram", "key as other", "n as other_n", "place as other_place", "component as other_component", "parity as other_parity")
+    assert near_duplicates.shared_columns(members, others, 80, "key < other").count() == 40 * 39 // 2
+    assert near_duplicates.shared_columns(members, others, 80, f"key < other and {near_duplicates.alike(80)}").count() == 0
+
+
+def test_parity_maps_of_different_sizes(spark):
+    shingles = np.random.default_rng(5).integers(0, 1 << 63, 2100, dtype=np.uint64)
+    small, large = (near_duplicates.parities(s).tolist() for s in (shingles[:2000], shingles))
+    assert len(large) == 2 * len(small)
+    pair = spark.createDataFrame([(small, large)], "a array<long>, b array<long>")
+    differ = pair.selectExpr(near_duplicates.apart("a", "b"), near_duplicates.apart("b", "a"), near_duplicates.apart("b", "b")).first()
+    assert 80 < differ[0] <= 100 and differ[1] == differ[0] and differ[2] == 0
+
+
 def test_near_duplicates_of_odd_rows(docs, nothing):
     assert near_duplicates.near_duplicates(docs).count() == docs.count()
     assert near_duplicates.near_duplicates(nothing).count() == 0
@@ -159,7 +180,6 @@ def test_packing_round_trip(docs, nothing, texts):
 
 def test_token_ids_around_white_space():
     from tokenizers import Tokenizer
-    import pyarrow as pa
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
