@@ -253,6 +253,18 @@ def test_network_probabilities_add_up():
     assert np.exp(language_model.log_probabilities(weights, target, context)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_tokens_depend_on_what_stands_before_them(spark):
+    # Made-up words of two languages, each far too rare to be among the tokens with a vector of their own.
+    pick = random.Random(5)
+    words = lambda kind, n: [f"{kind}{pick.randrange(4000)}" for _ in range(n)]
+    training = table(spark, {i: " ".join(words(("sol", "mar")[i % 2], 40)) for i in range(3000)})
+    one, other = words("sol", 40), words("mar", 40)
+    mixed = [w for pair in zip(one, other, strict=True) for w in pair]
+    rows = {r.doc_id: r for r in language_model.score(table(spark, {1: " ".join(one + other), 2: " ".join(mixed)}), training).collect()}
+    assert rows[1].base_score == pytest.approx(rows[2].base_score) and rows[1].n_known == rows[2].n_known
+    assert rows[1].score > rows[2].score + 5
+
+
 def test_licence_notices(spark, docs, nothing):
     texts = {1: "intro\nLicensed under the Apache License, Version 2.0.", 2: "Released under the MIT license", 3: "All rights reserved.",
              4: "He was licensed to practise medicine.\n\nThis work is licensed under the GNU General Public License, version 3."}
